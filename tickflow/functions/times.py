@@ -69,3 +69,9 @@ def iso_utc(ts: Column) -> Column:
             F.lit("Z"),
         ),
     )
+
+
+def floor_div(x: Column, divisor: int | Column) -> Column:
+    """Exact floor division of longs (also for negative values)."""
+    d = F.lit(divisor) if isinstance(divisor, int) else divisor
+    return ((x - F.pmod(x, d)) / d).cast("long")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import from_micros, micros
+from tickflow.functions.times import floor_div, from_micros, micros
 from tickflow.windows import MICROS_PER_SECOND, label_for_seconds, lengths_of
 
 
@@ -45,7 +45,7 @@ def window_stats(ticks: DataFrame, lengths=None) -> DataFrame:
     per_length = ticks.select(
         "symbol", "price", t_us.alias("t_us"), F.inline(lengths_column(lengths))
     )
-    end_us = (F.floor(F.col("t_us") / F.col("len_us")) + 1) * F.col("len_us")
+    end_us = (floor_div(F.col("t_us"), F.col("len_us")) + 1) * F.col("len_us")
     grouped = per_length.groupBy("symbol", "window", end_us.alias("end_us")).agg(
         F.avg("price").alias("avg_price"),
         F.stddev_samp("price").alias("std_price"),
@@ -60,7 +60,7 @@ def window_stats_single_length(ticks: DataFrame, seconds: int = 30) -> DataFrame
     if seconds <= 0:
         raise ValueError("window length must be positive")
     len_us = int(seconds) * MICROS_PER_SECOND
-    end_us = (F.floor(micros("event_time") / F.lit(len_us)) + 1) * F.lit(len_us)
+    end_us = (floor_div(micros("event_time"), len_us) + 1) * F.lit(len_us)
     grouped = ticks.groupBy("symbol", end_us.alias("end_us")).agg(
         F.avg("price").alias("avg_price"),
         F.stddev_samp("price").alias("std_price"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import scores, stats, ticks
+from tickflow.operators import moves, scores, stats, ticks
 from tickflow.sources.tables import read_table
 
 
@@ -60,3 +60,23 @@ def zscore_nested(spark: SparkSession, folder: str) -> DataFrame:
 def zscore_previous_nested(spark: SparkSession, folder: str) -> DataFrame:
     """Previous-window z-scores as one record per symbol and tick time."""
     return scores.nest_zscores(zscore_previous(spark, folder))
+
+
+def time_to_move(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole seconds until each tick's symbol next trades higher and lower, within 20 s."""
+    return moves.time_to_move(read_table(spark, folder, "ticks"))
+
+
+def time_to_move_precise(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact waits to the next higher and lower price, with hit flags."""
+    return moves.time_to_move_precise(read_table(spark, folder, "ticks"))
+
+
+def move_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Time-to-move split into a higher feed and a lower feed."""
+    return moves.move_feeds(time_to_move(spark, folder))
+
+
+def tick_pairs_within_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tick paired with every later tick of its symbol within 20 s."""
+    return moves.tick_pairs_within_horizon(read_table(spark, folder, "ticks"))

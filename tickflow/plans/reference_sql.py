@@ -20,8 +20,9 @@ def _part(name: str) -> str:
 def statement(name: str) -> str:
     """The reference SQL of one query, with shared definitions spliced in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if "{counted}" in text:
-        text = text.replace("{counted}", _part("counted"))
+    for part in ("counted", "moves"):
+        if "{" + part + "}" in text:
+            text = text.replace("{" + part + "}", _part(part))
     return text
 
 
