@@ -25,7 +25,7 @@ def parse_object(value: Column) -> Column:
     anything but white space after the closing brace all give null.
     """
     parsed = F.try_parse_json(value)
-    closed = F.rtrim(value).endswith("}")
+    closed = value.rlike(r"\}\s*$")
     return F.when(closed & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 
@@ -58,15 +58,39 @@ def is_finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(_INFINITY))
 
 
-def finite_number(value: Column) -> Column:
+def typed_parts(value: Column, prefix: str) -> list[Column]:
+    """Columns ``<prefix>_type``, ``<prefix>_text`` and ``<prefix>_num`` of a variant value.
+
+    Select these once, then build decoded values from them with
+    :func:`string_from_parts` and :func:`number_from_parts`; nested
+    expressions would otherwise evaluate the variant many times per row.
+    """
+    return [
+        json_type(value).alias(f"{prefix}_type"),
+        F.try_variant_get(value, "$", "string").alias(f"{prefix}_text"),
+        F.try_variant_get(value, "$", "double").alias(f"{prefix}_num"),
+    ]
+
+
+def string_from_parts(prefix: str) -> Column:
+    """The text of a JSON string value; null for any other type."""
+    return F.when(F.col(f"{prefix}_type") == "STRING", F.col(f"{prefix}_text"))
+
+
+def number_from_parts(prefix: str) -> Column:
     """A JSON number, or a string holding a finite decimal number, as a double.
 
-    The result is the nearest double to the written decimal. NaN, infinities,
-    empty text, commas, booleans and null give null.
+    The result is the nearest double to the written decimal, or null for
+    NaN, infinities, empty text, commas, booleans and null. Apply
+    :func:`finite_or_null` to the selected column.
     """
-    kind = json_type(value)
-    as_number = F.when(kind.rlike(NUMERIC_VARIANT_TYPE), F.try_variant_get(value, "$", "double"))
-    text = string_value(value)
-    as_text = F.when(text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("double"))
-    number = F.coalesce(as_number, as_text)
-    return F.when(is_finite(number), number)
+    kind = F.col(f"{prefix}_type")
+    text = F.col(f"{prefix}_text")
+    return (
+        F.when(kind.rlike(NUMERIC_VARIANT_TYPE), F.col(f"{prefix}_num"))
+        .when((kind == "STRING") & text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("double"))
+    )
+
+
+def finite_or_null(x: Column) -> Column:
+    return F.when(is_finite(x), x)

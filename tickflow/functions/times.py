@@ -24,24 +24,44 @@ def from_micros(us: Column | str) -> Column:
     return F.timestamp_micros(F.col(us) if isinstance(us, str) else us)
 
 
-def parse_iso_time(text: Column) -> Column:
-    """Parse ISO-8601 text to a timestamp; no zone means UTC.
+def iso_time_parts(text: Column) -> list[Column]:
+    """Columns ``_date``, ``_clock``, ``_fraction``, ``_zone`` and ``_iso_ok`` of ISO-8601 text.
 
-    Gives null for text that does not match the accepted shape, for fractions
+    Select these first and pass the result to :func:`iso_time_from_parts`, so
+    that each regular expression runs once per row.
+    """
+    return [
+        F.regexp_extract(text, ISO_TIME_PATTERN, 1).alias("_date"),
+        F.regexp_extract(text, ISO_TIME_PATTERN, 2).alias("_clock"),
+        F.regexp_extract(text, ISO_TIME_PATTERN, 3).alias("_fraction"),
+        F.regexp_extract(text, ISO_TIME_PATTERN, 4).alias("_zone"),
+        text.rlike(ISO_TIME_PATTERN).alias("_iso_ok"),
+    ]
+
+
+def iso_time_from_parts() -> Column:
+    """Timestamp from the columns of :func:`iso_time_parts`; no zone means UTC.
+
+    Null for text that does not match the accepted shape, for fractions
     longer than six digits and for impossible dates or times.
     """
-    date = F.regexp_extract(text, ISO_TIME_PATTERN, 1)
-    clock = F.regexp_extract(text, ISO_TIME_PATTERN, 2)
-    fraction = F.regexp_extract(text, ISO_TIME_PATTERN, 3)
-    zone = F.regexp_extract(text, ISO_TIME_PATTERN, 4)
+    zone = F.col("_zone")
     offset = (
         F.when((zone == "") | (zone == "Z"), F.lit("+00:00"))
         .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
         .otherwise(zone)
     )
-    normalised = F.concat(date, F.lit(" "), clock, F.lit("."), F.rpad(fraction, 6, "0"), offset)
+    normalised = F.concat(F.col("_date"), F.lit(" "), F.col("_clock"), F.lit("."),
+                          F.rpad(F.col("_fraction"), 6, "0"), offset)
     parsed = F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
-    return F.when(text.rlike(ISO_TIME_PATTERN), parsed)
+    return F.when(F.col("_iso_ok"), parsed)
+
+
+def parse_iso_time(df, text_column: str, out: str):
+    """Add column ``out``: the ISO-8601 text in ``text_column`` parsed to a timestamp."""
+    cols = df.columns
+    staged = df.select(*cols, *iso_time_parts(F.col(text_column)))
+    return staged.select(*cols, iso_time_from_parts().alias(out))
 
 
 def iso_utc(ts: Column) -> Column:

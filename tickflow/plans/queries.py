@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import moves, scores, stats, ticks
+from tickflow.operators import ingest, moves, scores, stats, ticks
 from tickflow.sources.tables import read_table
 
 
@@ -80,3 +80,38 @@ def move_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def tick_pairs_within_horizon(spark: SparkSession, folder: str) -> DataFrame:
     """Each tick paired with every later tick of its symbol within 20 s."""
     return moves.tick_pairs_within_horizon(read_table(spark, folder, "ticks"))
+
+
+def ingest_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed quote payloads validated into typed ticks."""
+    return ingest.ingest_ticks(read_table(spark, folder, "tick_payloads"))
+
+
+def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed payloads that cannot become ticks, with the first failing reason."""
+    return ingest.ingest_rejects(read_table(spark, folder, "tick_payloads"))
+
+
+def ingest_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected payloads per reason."""
+    return ingest.reject_counts(spark, ingest_rejects(spark, folder))
+
+
+def payload_key_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads that are JSON objects with the keys symbol and price."""
+    return ingest.payload_key_filter(read_table(spark, folder, "tick_payloads"))
+
+
+def quote_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Lax-checked payloads as symbol and numeric price."""
+    return ingest.quote_normalize(read_table(spark, folder, "tick_payloads"))
+
+
+def tick_decode_lax(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payload decoded leniently, nothing rejected."""
+    return ingest.tick_decode_lax(read_table(spark, folder, "tick_payloads"))
+
+
+def window_stats_from_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Window statistics straight from validated payloads."""
+    return stats.window_stats(ingest_ticks(spark, folder))
