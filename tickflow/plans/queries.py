@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import ingest, moves, scores, stats, ticks
+from tickflow.operators import ingest, messages, moves, scores, stats, store, ticks
+from tickflow.sources import topics
 from tickflow.sources.tables import read_table
 
 
@@ -115,3 +116,78 @@ def tick_decode_lax(spark: SparkSession, folder: str) -> DataFrame:
 def window_stats_from_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Window statistics straight from validated payloads."""
     return stats.window_stats(ingest_ticks(spark, folder))
+
+
+def stat_messages_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics messages in either form as flat rows with short labels."""
+    return messages.decode_stat_messages(read_table(spark, folder, "stat_messages"))
+
+
+def stat_messages_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Current statistics per symbol, window and end; the latest message wins."""
+    return messages.latest_stats(stat_messages_decode(spark, folder))
+
+
+def zscore_boundary_from_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks scored against published statistics ending exactly at their time."""
+    return scores.zscore_against_statistics(counted(spark, folder), stat_messages_latest(spark, folder))
+
+
+def topic_replay_earliest(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics topic replayed from its first message, in offset order."""
+    return topics.replay_table_earliest(read_table(spark, folder, "stat_messages"))
+
+
+def zscore_messages_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Z-score messages as one flat row per entry."""
+    return messages.decode_zscore_messages(read_table(spark, folder, "zscore_messages"))
+
+
+def zscore_for_window(spark: SparkSession, folder: str, label: str = "30s") -> DataFrame:
+    """One window length's first non-null z-score per message."""
+    return messages.zscore_for_window(read_table(spark, folder, "zscore_messages"), label)
+
+
+def store_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored z-score documents with their window label."""
+    return store.with_window(read_table(spark, folder, "zscore_docs"))
+
+
+def store_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Populated collections of the store."""
+    return store.collections(read_table(spark, folder, "zscore_docs"))
+
+
+def store_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first stored documents by doc_id."""
+    return store.preview(read_table(spark, folder, "zscore_docs"), n)
+
+
+def store_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored documents per collection."""
+    return store.counts(read_table(spark, folder, "zscore_docs"))
+
+
+def store_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored documents without at-least-once copies, earliest doc_id kept."""
+    return store.dedup(read_table(spark, folder, "zscore_docs"))
+
+
+def tick_messages_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated ticks as tick-topic messages."""
+    return messages.encode_ticks(distinct_ticks(spark, folder))
+
+
+def window_stats_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested statistics as statistics-topic messages."""
+    return messages.encode_stats(window_stats_nested(spark, folder))
+
+
+def zscore_messages_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested previous-window z-scores as z-score-topic messages."""
+    return messages.encode_zscores(zscore_previous_nested(spark, folder))
+
+
+def move_feed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Higher and lower feeds as JSON messages."""
+    return messages.encode_move_feeds(move_feeds(spark, folder))

@@ -23,9 +23,19 @@ def statement(name: str) -> str:
     for part in ("counted", "moves", "payloads"):
         if "{" + part + "}" in text:
             text = text.replace("{" + part + "}", _part(part))
+    if "{stat_messages}" in text:
+        text = text.replace("{stat_messages}", _messages("stat_messages", "stats", object_allowed=True))
+    if "{zscore_messages}" in text:
+        text = text.replace("{zscore_messages}", _messages("zscore_messages", "zscores", object_allowed=False))
     return text
 
 
+def _messages(table: str, body: str, object_allowed: bool) -> str:
+    object_case = f"WHEN 'OBJECT' THEN [json_extract(obj, '$.{body}')]" if object_allowed else ""
+    return (_part("messages").replace("{table}", table).replace("{body}", body)
+            .replace("{object_case}", object_case))
+
+
 def statements() -> dict[str, str]:
     """Every query that has reference SQL, by name."""
     return {p.stem: statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
