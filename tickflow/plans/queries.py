@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import ingest, messages, moves, scores, stats, store, ticks
+from tickflow.plans import jobs
 from tickflow.sources import topics
 from tickflow.sources.tables import read_table
 
@@ -191,3 +192,8 @@ def zscore_messages_encode(spark: SparkSession, folder: str) -> DataFrame:
 def move_feed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Higher and lower feeds as JSON messages."""
     return messages.encode_move_feeds(move_feeds(spark, folder))
+
+
+def store_by_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Z-score messages routed into one collection per window length (the resolved store)."""
+    return jobs.store_by_window(spark, folder)
