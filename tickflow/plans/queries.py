@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import ingest, messages, moves, scores, stats, store, ticks
+from tickflow.operators import ingest, lateness, messages, moves, scores, stats, store, ticks
 from tickflow.plans import jobs
 from tickflow.sources import topics
 from tickflow.sources.tables import read_table
@@ -197,3 +197,8 @@ def move_feed_messages(spark: SparkSession, folder: str) -> DataFrame:
 def store_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """Z-score messages routed into one collection per window length (the resolved store)."""
     return jobs.store_by_window(spark, folder)
+
+
+def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks a live statistics job drops as late, per window length, with the watermark they met."""
+    return lateness.late_rows(read_table(spark, folder, "ticks"))

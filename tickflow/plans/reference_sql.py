@@ -20,7 +20,7 @@ def _part(name: str) -> str:
 def statement(name: str) -> str:
     """The reference SQL of one query, with shared definitions spliced in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    for part in ("counted", "moves", "payloads"):
+    for part in ("counted", "moves", "payloads", "arrival"):
         if "{" + part + "}" in text:
             text = text.replace("{" + part + "}", _part(part))
     if "{stat_messages}" in text:
