@@ -104,12 +104,17 @@ def start_ingest(payloads: DataFrame, out: str, checkpoint: str, trigger: dict |
 
 
 def start_archive(zscore_messages: DataFrame, archive: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Archive every message unparsed (msg_offset, value)."""
-    raw = zscore_messages.select("msg_offset", "value")
+                  trigger: dict | None = None, keep: tuple[str, ...] = ()) -> StreamingQuery:
+    """Archive every message unparsed (msg_offset, value and any ``keep`` columns)."""
+    raw = zscore_messages.select("msg_offset", *keep, "value")
     return _writer(raw, checkpoint, trigger).format("parquet").start(archive)
 
 
+def subscribe_after(messages: DataFrame, start, time_column: str = "ingested_at") -> DataFrame:
+    """Messages arriving after ``start``, as a reader that starts at the latest position sees them."""
+    return messages.where(F.col(time_column) > F.lit(start))
+
+
 def start_console_echo(stream: DataFrame, checkpoint: str, trigger: dict | None = None,
                        rows: int = ECHO_ROWS) -> StreamingQuery:
     """Print a bounded sample of each micro-batch; only ``rows`` rows reach the driver."""
