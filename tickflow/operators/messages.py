@@ -108,9 +108,14 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
 
 
 def _message_head(messages: DataFrame, body_key: str) -> DataFrame:
-    """msg_offset, symbol, timestamp and the body variant of readable messages."""
+    """msg_offset, symbol, timestamp and the body variant of every message.
+
+    Nothing is filtered here: unreadable messages carry nulls and are
+    dropped after the decoding barrier, so no filter is pushed beneath the
+    parsing (where it would repeat the parse once per condition).
+    """
     obj = messages.select("msg_offset", J.parse_object(F.col("value")).alias("_obj"))
-    typed = obj.filter(F.col("_obj").isNotNull()).select(
+    typed = obj.select(
         "msg_offset",
         *J.typed_parts(J.field(F.col("_obj"), "symbol"), "_s"),
         *J.typed_parts(J.field(F.col("_obj"), "timestamp"), "_t"),
@@ -123,8 +128,11 @@ def _message_head(messages: DataFrame, body_key: str) -> DataFrame:
         "_body",
         J.json_type(F.col("_body")).alias("_body_type"),
     )
-    timed = parse_iso_time(values, "_time_text", "timestamp")
-    return timed.filter(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
+    return parse_iso_time(values, "_time_text", "timestamp")
+
+
+def _readable(df: DataFrame) -> DataFrame:
+    return df.filter(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
 
 
 def _entries(body: Column, body_type: Column, allow_object: bool) -> Column:
@@ -155,17 +163,18 @@ def nested_stat_messages(messages: DataFrame) -> DataFrame:
     """
     head = _message_head(messages, "stats")
     arr = _entries(F.col("_body"), F.col("_body_type"), allow_object=True)
-    with_arr = head.select("msg_offset", "symbol", "timestamp", arr.alias("_arr")).filter(
-        F.forall("_arr", lambda e: J.json_type(e).startswith("OBJECT"))
-    )
+    with_arr = head.select("msg_offset", "symbol", "timestamp", arr.alias("_arr"))
     entries = F.transform("_arr", lambda e, i: F.struct(
-        i.alias("entry"), _label_field(e).alias("window"),
+        i.alias("entry"), J.json_type(e).startswith("OBJECT").alias("is_object"), _label_field(e).alias("window"),
         _number_field(e, "avg_price").alias("avg_price"), _number_field(e, "std_price").alias("std_price"),
     ))
     decoded = with_arr.select("msg_offset", "symbol", "timestamp", entries.alias("_all"))
-    return _barrier(decoded, "stat_messages").select(
+    readable = _readable(_barrier(decoded, "stat_messages")).filter(F.forall("_all", lambda e: e["is_object"]))
+    return readable.select(
         "msg_offset", "symbol", "timestamp",
-        F.filter("_all", lambda e: e["window"].isNotNull()).alias("entries"),
+        F.transform(F.filter("_all", lambda e: e["window"].isNotNull()), lambda e: F.struct(
+            e["entry"].alias("entry"), e["window"].alias("window"),
+            e["avg_price"].alias("avg_price"), e["std_price"].alias("std_price"))).alias("entries"),
     )
 
 
@@ -210,7 +219,7 @@ def nested_zscore_messages(messages: DataFrame) -> DataFrame:
         _number_field(e, "zscore_price").alias("zscore_price"),
     ))
     decoded = head.select("msg_offset", "symbol", "timestamp", entries.alias("_all"))
-    return _barrier(decoded, "zscore_messages").select(
+    return _readable(_barrier(decoded, "zscore_messages")).select(
         "msg_offset", "symbol", "timestamp",
         F.filter("_all", lambda e: e["window"].isNotNull()).alias("entries"),
     ).filter(F.col("entries").isNotNull())
