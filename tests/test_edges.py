@@ -61,6 +61,27 @@ def test_small_buckets_give_the_same_waits(spark):
     assert base == narrow
 
 
+def test_wait_distribution_keeps_no_move_apart(spark):
+    # A's ticks at 30 s and 30.5 s both meet a lower price at 50 s: a whole-second
+    # wait of 20 that must not be counted as "no move".
+    rows = moves.move_wait_distribution(ticks_frame(spark, EDGE_TICKS)).collect()
+    got = {(r.symbol, seconds_of(r.hour), r.feed, r.wait_seconds): r.ticks for r in rows}
+    assert got == {
+        ("A", 0, "higher", 10): 1, ("A", 0, "higher", 1): 1, ("A", 0, "higher", 19): 1,
+        ("A", 0, "higher", None): 5, ("B", 0, "higher", None): 4,
+        ("A", 0, "lower", 20): 2, ("A", 0, "lower", None): 6,
+        ("B", 0, "lower", 15): 1, ("B", 0, "lower", None): 3,
+    }
+
+
+def test_wait_distribution_adds_up_to_time_to_move(spark):
+    frame = ticks_frame(spark, EDGE_TICKS + EDGE_TICKS[::2])
+    per_tick = moves.time_to_move(frame).count()
+    totals = {r.feed: r.n for r in moves.move_wait_distribution(frame).groupBy("feed").agg({"ticks": "sum"})
+              .withColumnRenamed("sum(ticks)", "n").collect()}
+    assert totals == {"higher": per_tick, "lower": per_tick}
+
+
 def test_window_stats_and_boundary_scores(spark):
     ticks = counted_ticks(ticks_frame(spark, EDGE_TICKS))
     window_stats = stats.window_stats(ticks, ["30s", "1m"])

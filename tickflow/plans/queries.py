@@ -79,6 +79,11 @@ def move_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return moves.move_feeds(time_to_move(spark, folder))
 
 
+def move_wait_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, hour and feed: ticks counted by whole-second wait to the next move (null: none in 20 s)."""
+    return moves.move_wait_distribution(read_table(spark, folder, "ticks"))
+
+
 def tick_pairs_within_horizon(spark: SparkSession, folder: str) -> DataFrame:
     """Each tick paired with every later tick of its symbol within 20 s."""
     return moves.tick_pairs_within_horizon(read_table(spark, folder, "ticks"))
