@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import seconds_of, ticks_frame
 from tickflow.operators import moves, scores, stats
-from tickflow.operators.ticks import counted_ticks
+from tickflow.operators.ticks import counted_ticks, symbol_variants
 
 EDGE_TICKS = [
     ("A", 0, 100), ("A", 10.9, 102), ("A", 11.1, 104), ("A", 30, 106), ("A", 30.5, 106),
@@ -126,3 +126,20 @@ def test_nested_forms_flatten_back(spark):
     for r in nested:
         ranks = [["30s", "1m", "5m", "15m", "30m", "1h"].index(e.window) for e in r.zscores]
         assert ranks == sorted(ranks)
+
+
+def test_symbol_variants_share_a_code(spark):
+    # Made-up symbol codes: variants of one busy symbol, a lone symbol, a tie and a null.
+    rows = ([("XQKVUSD", t, 100) for t in range(5)]
+            + [("xqkvusd", 1, 100), (" XQKVUSD", 2, 100), ("XQKVUSD\u200b", 3, 100), ("XQKV-USD", 4, 100),
+               ("\u00c6QKVUSD", 5, 100), ("AGWJFUSD", 1, 5), ("AGWJFUSD", 2, 5), (None, 1, 1),
+               ("ab", 1, 1), ("A B", 2, 1)])
+    frame = ticks_frame(spark, rows)
+    redelivered = frame.union(frame.where("symbol = 'xqkvusd'"))
+    got = {(r.code, r.main_symbol, r.symbol, r.ticks, r.variants) for r in symbol_variants(redelivered).collect()}
+    assert got == {
+        ("XQKVUSD", "XQKVUSD", "XQKVUSD", 5, 5), ("XQKVUSD", "XQKVUSD", "xqkvusd", 1, 5),
+        ("XQKVUSD", "XQKVUSD", " XQKVUSD", 1, 5), ("XQKVUSD", "XQKVUSD", "XQKVUSD\u200b", 1, 5),
+        ("XQKVUSD", "XQKVUSD", "XQKV-USD", 1, 5),
+        ("AB", "ab", "ab", 1, 2), ("AB", "ab", "A B", 1, 2),
+    }

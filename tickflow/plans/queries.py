@@ -27,6 +27,11 @@ def distinct_ticks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def symbol_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbols of the ``ticks`` table that differ only by case, blanks, invisible characters or punctuation."""
+    return ticks.symbol_variants(read_table(spark, folder, "ticks"))
+
+
 def window_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and sample deviation per symbol over the six tumbling window lengths."""
     return stats.window_stats(counted(spark, folder))
