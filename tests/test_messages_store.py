@@ -91,3 +91,39 @@ def test_moves_agree_with_pairs(spark, sf0001):
     )
     assert wrong.count() == 0
     assert ticks.counted_ticks(t).count() > 0
+
+
+def test_reconcile_matches_a_brute_force_comparison(spark, sf0001):
+    def by_key(df):
+        return {(r.symbol, r.window, r.timestamp): r for r in df.collect()}
+
+    published = by_key(queries.stat_messages_latest(spark, sf0001))
+    recomputed = by_key(queries.window_stats(spark, sf0001))
+
+    def agree(a, b):
+        if a is None or b is None:
+            return a is None and b is None
+        return abs(a - b) <= 1e-9 * max(abs(a), abs(b), 1.0)
+
+    expected = {}
+    for k in published.keys() | recomputed.keys():
+        p, r = published.get(k), recomputed.get(k)
+        if p is None:
+            expected[k] = "unpublished"
+        elif r is None:
+            expected[k] = "no_ticks"
+        elif not (agree(p.avg_price, r.avg_price) and agree(p.std_price, r.std_price)):
+            expected[k] = "differs"
+    got = {(r.symbol, r.window, r.timestamp): r.status for r in queries.window_stats_reconcile(spark, sf0001).collect()}
+    assert got == expected
+    assert set(expected.values()) <= {"unpublished", "no_ticks", "differs"}
+
+
+def test_reconcile_of_statistics_with_themselves_is_empty(spark, sf0001):
+    recomputed = queries.window_stats(spark, sf0001)
+    published = recomputed.withColumn("msg_offset", F.lit(0).cast("long"))
+    assert stats.reconcile_stats(published, recomputed).count() == 0
+    one_lost = published.where(~((F.col("symbol") == "XQKVUSD") & (F.col("window") == "30s")))
+    lost = stats.reconcile_stats(one_lost, recomputed)
+    assert lost.where("status <> 'unpublished'").count() == 0
+    assert lost.count() == recomputed.where("symbol = 'XQKVUSD' AND window = '30s'").count()

@@ -101,3 +101,37 @@ def flatten_stats(nested: DataFrame) -> DataFrame:
     return nested.select("symbol", "timestamp", F.inline("stats")).select(
         "symbol", "window", "timestamp", "avg_price", "std_price"
     )
+
+
+def reconcile_stats(published: DataFrame, recomputed: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Windows where published statistics and statistics recomputed from ticks disagree.
+
+    ``published`` holds the current statistics of a live job (symbol, window,
+    timestamp, avg_price, std_price, msg_offset); ``recomputed`` the same
+    windows from :func:`window_stats`. Both are already one row per (symbol,
+    window, timestamp), so a full outer join on those keys compares them with
+    at most one shuffle per side. Values agree when both are null or they
+    differ by at most ``tolerance`` times the larger magnitude (at least 1).
+    ``status`` is "unpublished" (ticks but no message: lost or late), "no_ticks"
+    (a message but no counted tick) or "differs". Columns: symbol, window,
+    timestamp, status, published_avg, recomputed_avg, published_std,
+    recomputed_std, msg_offset.
+    """
+    keys = ["symbol", "window", "timestamp"]
+    pub = published.select(*keys, F.col("avg_price").alias("published_avg"),
+                           F.col("std_price").alias("published_std"), "msg_offset", F.lit(True).alias("_pub"))
+    rec = recomputed.select(*keys, F.col("avg_price").alias("recomputed_avg"),
+                            F.col("std_price").alias("recomputed_std"), F.lit(True).alias("_rec"))
+
+    def agree(a: str, b: str):
+        scale = F.greatest(F.abs(F.col(a)), F.abs(F.col(b)), F.lit(1.0))
+        close = F.abs(F.col(a) - F.col(b)) <= F.lit(tolerance) * scale
+        return (F.col(a).isNull() & F.col(b).isNull()) | F.coalesce(close, F.lit(False))
+
+    joined = pub.join(rec, keys, "full_outer")
+    status = (F.when(F.col("_pub").isNull(), F.lit("unpublished"))
+              .when(F.col("_rec").isNull(), F.lit("no_ticks"))
+              .when(~(agree("published_avg", "recomputed_avg") & agree("published_std", "recomputed_std")),
+                    F.lit("differs")))
+    return joined.select(*keys, status.alias("status"), "published_avg", "recomputed_avg",
+                         "published_std", "recomputed_std", "msg_offset").where(F.col("status").isNotNull())

@@ -139,6 +139,11 @@ def stat_messages_latest(spark: SparkSession, folder: str) -> DataFrame:
     return messages.latest_stats(stat_messages_decode(spark, folder))
 
 
+def window_stats_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows whose published statistics are missing, have no ticks, or differ from the recomputed ones."""
+    return stats.reconcile_stats(stat_messages_latest(spark, folder), window_stats(spark, folder))
+
+
 def zscore_boundary_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks scored against published statistics ending exactly at their time."""
     return scores.zscore_against_statistics(counted(spark, folder), stat_messages_latest(spark, folder))
