@@ -41,31 +41,39 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
 
 
-def linked_classes(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Group the nodes of ``members`` (bucket, node) that ``verify`` confirms as linked.
+def linked_classes(members: DataFrame, verify: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """Group the nodes of ``members`` that ``verify`` confirms as linked.
 
-    ``verify`` takes candidate pairs (a, b) and returns the true ones. The
-    result has a row (node, class_id) for each node with a link.
+    ``members`` has a row for each ``bucket`` and ``node``, with the ``size``
+    of the node's set and how many of its elements are ``shared``, that is,
+    occur in another node too. ``verify`` takes candidate pairs (a, b) and
+    returns those whose Jaccard similarity reaches ``similarity``. The result
+    has a row (node, class_id) for each node with a link.
 
     In each round a few leaders of every bucket are compared with all its
     other members. Leaders have then met everybody and leave the bucket, and
     a bucket whose members have all joined one class is finished. Only
     buckets that still hold several classes go on, with 16 times as many
-    leaders. So a bucket of thousands of copies costs one comparison for
-    each, and still no pair of different classes stays unexamined.
+    leaders. Nodes with the fewest elements of their own lead first: the
+    original of a group of edited copies has none. So a bucket of thousands
+    of copies costs about one comparison for each, and still no pair of
+    different classes stays unexamined, except where the shared elements are
+    too few for the similarity.
     """
-    members = saved(members.select("bucket", "node", F.col("node").alias("class_id")).distinct(), "members")
+    needed = similarity / (1 + similarity)
+    members = saved(members.select("bucket", "node", "size", "shared", F.col("node").alias("class_id"))
+                    .where(F.col("shared") >= similarity * F.col("size")).distinct(), "members")
     classes, fan = None, 1
     while True:
         slot = F.pmod(F.xxhash64("node", F.lit(fan)), F.lit(fan))
-        leaders = members.groupBy("bucket", slot.alias("slot")).agg(
-            F.min(F.struct("node", "class_id")).alias("leader") if fan > 1 else
-            F.struct(F.min("node").alias("node"), F.min("node").alias("class_id")).alias("leader"))
-        leaders = saved(leaders.select("bucket", "leader.*"), "leaders")
+        first = F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), "node", "size", "shared", "class_id"))
+        leaders = saved(members.groupBy("bucket", slot.alias("slot")).agg(first.alias("leader")).select(
+            "bucket", *(F.col(f"leader.{c}").alias(f"leader_{c}") for c in ("node", "size", "shared", "class_id"))), "leaders")
         pairs = (
-            members.join(leaders.toDF("bucket", "leader", "leader_class"), "bucket")
-            .where("class_id != leader_class")
-            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+            members.join(leaders, "bucket")
+            .where((F.col("class_id") != F.col("leader_class_id"))
+                   & (F.least("shared", "leader_shared") >= needed * (F.col("size") + F.col("leader_size"))))
+            .select(F.least("node", "leader_node").alias("a"), F.greatest("node", "leader_node").alias("b"))
             .distinct()
         )
         found = saved(verify(pairs).select("a", "b"), "links")
@@ -74,13 +82,24 @@ def linked_classes(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
         elif not found.isEmpty():
             classes = saved(components(classes.toDF("a", "b").union(found)), "classes")
         rest = (
-            members.select("bucket", "node")
-            .join(leaders.select("bucket", "node"), ["bucket", "node"], "left_anti")
+            members.drop("class_id")
+            .join(leaders.select("bucket", F.col("leader_node").alias("node")), ["bucket", "node"], "left_anti")
             .join(classes, "node", "left")
-            .select("bucket", "node", F.coalesce("class_id", "node").alias("class_id"))
+            .withColumn("class_id", F.coalesce("class_id", "node"))
         )
         unsettled = rest.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
         members = saved(rest.join(unsettled.where("low < high").select("bucket"), "bucket", "left_semi"), "members")
         if members.isEmpty():
             return classes
         fan *= FAN_OUT
+
+
+def with_shared(sets: DataFrame, elements: str) -> DataFrame:
+    """Columns ``node``, ``size`` and ``shared`` for sets (node, elements), as :func:`linked_classes` needs them."""
+    own = (
+        sets.select("node", F.explode(elements).alias("element"))
+        .groupBy("element").agg(F.min("node").alias("node"), F.count("*").alias("sets")).where("sets = 1")
+        .groupBy("node").agg(F.count("*").alias("own"))
+    )
+    return sets.select("node", F.size(elements).alias("size")).join(own, "node", "left").select(
+        "node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))

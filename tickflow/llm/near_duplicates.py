@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.llm.keyfilter import in_filter, key_filter, split_rows
-from tickflow.llm.linking import linked_classes
+from tickflow.llm.linking import linked_classes, with_shared
 from tickflow.llm.storage import saved
 from tickflow.llm.words import GOLDEN, ODD, mix, plain_words, window_hashes, word_hashes
 
@@ -171,7 +171,7 @@ def _classes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         )
         return both.where(F.col("common") >= SIMILARITY * (F.col("n_a") + F.col("n_b") - F.col("common")))
 
-    classes = linked_classes(members, similar)
+    classes = linked_classes(members.join(with_shared(sets, "cells"), "node"), similar, SIMILARITY)
     has_words = F.col("text").rlike(r"[^\s\p{Punct}]")
     placed = saved(
         texts.select("doc_id", "node", F.coalesce(has_words, F.lit(False)).alias("has_words"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.llm.keyfilter import key_filter, may_hold, split_rows
-from tickflow.llm.linking import linked_classes
+from tickflow.llm.linking import linked_classes, with_shared
 from tickflow.llm.storage import saved
 from tickflow.llm.words import GOLDEN, ODD, mix, raw_bytes, sliding_min, window_hashes, word_hashes
 
@@ -103,7 +103,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         )
         return both.where(F.col("common") >= SIMILARITY * (F.col("total") - F.col("common")))
 
-    classes = linked_classes(found.select(F.explode("buckets").alias("bucket"), "node"), similar)
+    members = found.select(F.explode("buckets").alias("bucket"), "node").join(with_shared(sets, "shingles"), "node")
+    classes = linked_classes(members, similar, SIMILARITY)
     placed = saved(found.select("node", "doc_id", "doc", "first_word").join(classes, "node"), "placed")
     place = F.struct("doc_id", "doc", "first_word")
     firsts = placed.groupBy("class_id").agg(
