@@ -85,6 +85,9 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     passing = judged.where("not base_failed").select("lang", "source", *(c.alias(n) for n, c in shares.items()))
     sketches = saved(passing.groupBy("lang", "source").agg(
         F.count("*").alias("documents"), *(F.kll_sketch_agg_double(n).alias(n) for n in MEASURES)), "sketches")
+    shown = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    if sketches.isEmpty():
+        return judged.select(*shown, F.lit(False).alias("kept"))
     quartiles = (0.25, 0.75)
     overall = sketches.agg(*(F.kll_merge_agg_double(n).alias(n) for n in MEASURES)).select(
         *(F.array(*(F.kll_sketch_get_quantile_double(n, F.lit(q)) for q in quartiles)).alias(n) for n in MEASURES)).first()
@@ -102,6 +105,5 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: st
         within = within & (share <= F.col(f"most_{name}"))
     return (
         judged.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                F.coalesce(~F.col("base_failed") & within, F.lit(False)).alias("kept"))
+        .select(*shown, F.coalesce(~F.col("base_failed") & within, F.lit(False)).alias("kept"))
     )

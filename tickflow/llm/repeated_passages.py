@@ -21,6 +21,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 2, 5
 SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * GOLDEN)[:, None] | np.uint64(1)
+HALF = np.uint64(32)       # half of a hash tells the shingles of two paragraphs apart
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -69,7 +70,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     repeat id and text are one document. Extra columns are ignored.
 
     Texts are scanned twice and never shuffled, as in the search for
-    near-duplicate documents.
+    near-duplicate documents. Equal paragraphs are one node throughout, so
+    only edited ones have to be compared.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     texts = texts.withColumn("doc", F.xxhash64("doc_id", "text"))
@@ -77,23 +79,26 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     shared = keyed.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
     wanted = key_filter(shared.where("low < high"), "bucket")
 
-    @F.pandas_udf("array<struct<first_word: int, buckets: array<long>, shingles: array<long>>>")
+    @F.pandas_udf("array<struct<first_word: int, node: long, buckets: array<long>, shingles: array<int>>>")
     def candidates(column: pd.Series) -> pd.Series:
         out = []
         for text in column:
             starts, keys, shingles = paragraphs(text)
             passes = may_hold(wanted.value, keys)
             out.append([
-                {"first_word": int(starts[i]), "buckets": keys[i][passes[i]].view(np.int64),
-                 "shingles": np.unique(shingles[i]).view(np.int64)}
+                {"first_word": int(starts[i]), "node": int(window_hashes(shingles[i], shingles.shape[1]).view(np.int64)[0]),
+                 "buckets": keys[i][passes[i]].view(np.int64), "shingles": np.unique((shingles[i] >> HALF).astype(np.uint32)).view(np.int32)}
                 for i in np.flatnonzero(passes.any(axis=1))])
         return pd.Series(out, dtype=object)
 
     found = saved(
         texts.select("doc_id", "doc", F.explode(candidates("text")).alias("paragraph"))
-        .select("doc_id", "doc", "paragraph.*")
-        .withColumn("node", F.xxhash64("doc", "first_word")).dropDuplicates(["node"]), "paragraphs")
-    sets = found.select("node", "shingles")
+        .select("doc_id", "doc", "paragraph.*"), "paragraphs")
+    members = found.select(F.explode("buckets").alias("bucket"), "node")
+    mixed = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    members = saved(members.join(mixed.select("bucket"), "bucket", "left_semi").distinct(), "members")
+    sets = saved(found.select("node", "shingles").join(members.select("node").distinct(), "node", "left_semi")
+                 .dropDuplicates(["node"]), "shingles")
 
     def similar(pairs: DataFrame) -> DataFrame:
         both = (
@@ -103,9 +108,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         )
         return both.where(F.col("common") >= SIMILARITY * (F.col("total") - F.col("common")))
 
-    members = found.select(F.explode("buckets").alias("bucket"), "node").join(with_shared(sets, "shingles"), "node")
-    classes = linked_classes(members, similar, SIMILARITY)
-    placed = saved(found.select("node", "doc_id", "doc", "first_word").join(classes, "node"), "placed")
+    classes = linked_classes(members.join(with_shared(sets, "shingles"), "node"), similar, SIMILARITY)
+    placed = saved(found.select("node", "doc_id", "doc", "first_word").join(classes, "node", "left")
+                   .withColumn("class_id", F.coalesce("class_id", "node")).drop("node").distinct(), "placed")
     place = F.struct("doc_id", "doc", "first_word")
     firsts = placed.groupBy("class_id").agg(
         F.min(place).alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
