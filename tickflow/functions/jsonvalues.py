@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finite decimal number written as text: sign, digits, point and exponent.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 NUMERIC_VARIANT_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -22,11 +22,16 @@ def parse_object(value: Column) -> Column:
     """Variant of a payload that is exactly one JSON object, else null.
 
     Null text, invalid JSON, JSON that is not an object and text with
-    anything but white space after the closing brace all give null.
+    anything but white space after the closing brace all give null. The
+    parser ignores what follows a complete value, so the text is parsed as
+    the first of two array items, whose second one is the text's own hash: it
+    comes second only if nothing else follows the object.
     """
-    parsed = F.try_parse_json(value)
-    closed = value.rlike(r"\}\s*$")
-    return F.when(closed & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    mark = F.xxhash64(value)
+    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    payload = F.try_variant_get(parsed, "$[0]", "variant")
+    alone = F.try_variant_get(parsed, "$[1]", "long") == mark
+    return F.when(alone & F.schema_of_variant(payload).startswith("OBJECT"), payload)
 
 
 def field(obj: Column, key: str) -> Column:

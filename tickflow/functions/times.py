@@ -10,7 +10,7 @@ MICROS_PER_DAY = 86_400_000_000
 # ISO-8601 date-time accepted on input: date, 'T' or blank, time, an optional
 # fraction of up to six digits and an optional 'Z' or numeric offset.
 ISO_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:?\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:?\d{2})?\z"
 )
 
 

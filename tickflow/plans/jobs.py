@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow.operators import ingest, messages, scores, stats, store, ticks
 from tickflow.session import new_folder
@@ -36,15 +37,19 @@ def echo(df: DataFrame, title: str, n: int = ECHO_ROWS) -> None:
 
 @dataclass
 class IngestOutput:
-    ticks_path: str
-    quarantine_path: str
+    """The classified payloads, in one folder with a partition for each outcome that occurred."""
+
+    path: str
+    schema: T.StructType
+
+    def _of(self, spark: SparkSession, outcome: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path).where(F.col("outcome") == outcome)
 
     def ticks(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.ticks_path).select(
-            "msg_offset", "symbol", "price", "event_time", "time_source")
+        return self._of(spark, "accepted").select("msg_offset", "symbol", "price", "event_time", "time_source")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine_path).select("msg_offset", "value", "reason")
+        return self._of(spark, "rejected").select("msg_offset", "value", "reason")
 
 
 def ingest_quotes(spark: SparkSession, payloads: DataFrame, out: str) -> IngestOutput:
@@ -61,7 +66,7 @@ def ingest_quotes(spark: SparkSession, payloads: DataFrame, out: str) -> IngestO
     )
     path = os.path.join(out, "classified")
     classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return IngestOutput(os.path.join(path, "outcome=accepted"), os.path.join(path, "outcome=rejected"))
+    return IngestOutput(path, classified.schema)
 
 
 def ingest_quotes_job(spark: SparkSession, folder: str) -> DataFrame:

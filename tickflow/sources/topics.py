@@ -14,6 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+OFFSET_BITS = 48
+
+
+def from_broker(records: DataFrame) -> DataFrame:
+    """Broker records as messages: ``msg_offset``, ``ingested_at`` and ``value``.
+
+    ``records`` has the columns of Spark's Kafka source, of which
+    ``partition``, ``offset``, ``timestamp`` and the binary ``value`` are
+    used. Offsets are unique only within a partition, so ``msg_offset`` holds
+    the partition above its lower 48 bits. It rises in arrival order within
+    each partition.
+    """
+    offset = F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS).bitwiseOR(F.col("offset"))
+    return records.select(offset.alias("msg_offset"), F.col("timestamp").alias("ingested_at"),
+                          F.col("value").cast("string").alias("value"))
+
+
 def publish(messages: DataFrame, folder: str) -> None:
     """Append messages to a topic folder."""
     messages.write.mode("append").parquet(folder)
