@@ -30,6 +30,16 @@ def window_rank(window: Column, lengths=None) -> Column:
     return expr
 
 
+def price_deviation() -> Column:
+    """Sample standard deviation of ``price``: exactly 0 when all prices are equal, null for a single tick.
+
+    Merged partial sums can leave a tiny remainder for equal prices, which a
+    division would turn into a huge score.
+    """
+    equal = F.min("price") == F.max("price")
+    return F.when(equal, F.when(F.count("price") > 1, F.lit(0.0))).otherwise(F.stddev_samp("price"))
+
+
 def window_stats(ticks: DataFrame, lengths=None) -> DataFrame:
     """Mean and sample standard deviation per symbol, length and window.
 
@@ -48,7 +58,7 @@ def window_stats(ticks: DataFrame, lengths=None) -> DataFrame:
     end_us = (floor_div(F.col("t_us"), F.col("len_us")) + 1) * F.col("len_us")
     grouped = per_length.groupBy("symbol", "window", end_us.alias("end_us")).agg(
         F.avg("price").alias("avg_price"),
-        F.stddev_samp("price").alias("std_price"),
+        price_deviation().alias("std_price"),
     )
     return grouped.select(
         "symbol", "window", from_micros("end_us").alias("timestamp"), "avg_price", "std_price"
@@ -63,7 +73,7 @@ def window_stats_single_length(ticks: DataFrame, seconds: int = 30) -> DataFrame
     end_us = (floor_div(micros("event_time"), len_us) + 1) * F.lit(len_us)
     grouped = ticks.groupBy("symbol", end_us.alias("end_us")).agg(
         F.avg("price").alias("avg_price"),
-        F.stddev_samp("price").alias("std_price"),
+        price_deviation().alias("std_price"),
     )
     return grouped.select(
         "symbol",

@@ -3,7 +3,7 @@ counted AS (
   SELECT DISTINCT msg_offset, symbol, price, event_time, ingested_at FROM ticks
   WHERE symbol IS NOT NULL AND price IS NOT NULL AND event_time IS NOT NULL),
 arrivals AS (
-  SELECT ingested_at, max(event_time) AS top FROM counted GROUP BY ingested_at),
+  SELECT ingested_at, max(event_time) AS top FROM ticks WHERE event_time IS NOT NULL GROUP BY ingested_at),
 marks AS (
   SELECT ingested_at,
          max(top) OVER (ORDER BY ingested_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
