@@ -19,16 +19,14 @@ from tickflow.session import new_folder
 from tickflow.sources import topics
 from tickflow.sources.tables import read_table
 
-ECHO_ROWS = 20
-
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of a job."""
     return new_folder(spark, job)
 
 
-def echo(df: DataFrame, title: str, n: int = ECHO_ROWS) -> None:
-    """Print a bounded sample to the console; only ``n`` rows reach the driver."""
+def echo(df: DataFrame, title: str, n: int = 20) -> None:
+    """Print the first ``n`` rows of a small report."""
     print(f"-- {title}")
     df.show(n, truncate=False)
 
@@ -86,12 +84,12 @@ def tick_topic_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive every z-score message unparsed and echo some to the console; returns the archive."""
+    """Archive every z-score message unparsed and print each to the console; returns the archive."""
     archive = os.path.join(run_folder(spark, "archive"), "zscore_messages")
     raw = read_table(spark, folder, "zscore_messages").select("msg_offset", "value")
     raw.write.mode("overwrite").parquet(archive)
     stored = spark.read.parquet(archive)
-    echo(stored.orderBy("msg_offset"), "archived z-score messages")
+    topics.print_messages(stored)
     return stored
 
 

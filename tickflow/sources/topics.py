@@ -36,6 +36,11 @@ def publish(messages: DataFrame, folder: str) -> None:
     messages.write.mode("append").parquet(folder)
 
 
+def print_messages(messages: DataFrame) -> None:
+    """Print every message; each task prints its own, to the log of its executor."""
+    messages.foreach(print)
+
+
 def replay_earliest(spark: SparkSession, folder: str, order_by: str | None = "msg_offset") -> DataFrame:
     """All messages of a topic folder, from the earliest, in offset order when asked."""
     messages = spark.read.parquet(folder)

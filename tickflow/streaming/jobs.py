@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.operators import ingest, messages, moves, stats, store
+from tickflow.sources.topics import print_messages
 from tickflow.streaming import transforms
 from tickflow.streaming.transforms import DEFAULT_DELAY
 
-ECHO_ROWS = 20
-
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | None = None):
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
@@ -115,14 +114,9 @@ def subscribe_after(messages: DataFrame, start, time_column: str = "ingested_at"
     return messages.where(F.col(time_column) > F.lit(start))
 
 
-def start_console_echo(stream: DataFrame, checkpoint: str, trigger: dict | None = None,
-                       rows: int = ECHO_ROWS) -> StreamingQuery:
-    """Print a bounded sample of each micro-batch; only ``rows`` rows reach the driver."""
-    def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"-- batch {batch_id}")
-        batch.show(rows, truncate=False)
-
-    return _writer(stream, checkpoint, trigger).foreachBatch(show).start()
+def start_console_echo(stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Print every message of each micro-batch from its tasks."""
+    return _writer(stream, checkpoint, trigger).foreachBatch(lambda batch, _: print_messages(batch)).start()
 
 
 def start_store(zscore_messages: DataFrame, store_path: str, checkpoint: str,
