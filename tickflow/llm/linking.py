@@ -9,36 +9,35 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.storage import saved
 
-FAN_OUT = 16
+FAN_OUT = 64
 
 
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): one row (node, class_id) for each linked node.
 
     ``class_id`` is the least node of the component. Links are turned into
-    stars around ever smaller nodes until nothing changes, which takes a
+    stars around ever smaller nodes until only stars are left, which takes a
     number of rounds that grows with the logarithm of the longest chain.
     Self-links are ignored; no links give no rows.
     """
     edges = saved(
         links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
         "links")
-    state = _fingerprint(edges)
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select("v", "u"))
         low = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
         outward = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         low = outward.groupBy("u").agg(F.min("v").alias("low"))
         inward = outward.join(low, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v"))
         edges = saved(inward.where("u != v").distinct(), "links")
-        before, state = state, _fingerprint(edges)
-        if state == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("class_id")).union(
-                edges.select("v", "v").distinct())
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("class_id")).union(edges.select("v", "v").distinct())
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node has one edge to a lesser node, or is such a lesser node, but not both."""
+    ends = edges.selectExpr("u as node", "1 as up", "0 as centre").union(edges.selectExpr("v", "0", "1"))
+    return ends.groupBy("node").agg(F.sum("up").alias("ups"), F.max("centre").alias("centre")).where(
+        "ups > 1 or (ups = 1 and centre = 1)").isEmpty()
 
 
 def linked_classes(members: DataFrame, verify: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
@@ -53,7 +52,7 @@ def linked_classes(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     In each round a few leaders of every bucket are compared with all its
     other members. Leaders have then met everybody and leave the bucket, and
     a bucket whose members have all joined one class is finished. Only
-    buckets that still hold several classes go on, with 16 times as many
+    buckets that still hold several classes go on, with 64 times as many
     leaders. Nodes with the fewest elements of their own lead first: the
     original of a group of edited copies has none. So a bucket of thousands
     of copies costs about one comparison for each, and still no pair of
