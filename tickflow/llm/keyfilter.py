@@ -49,6 +49,15 @@ def in_filter(keys: Broadcast, column: Column) -> Column:
     return held(column)
 
 
+def keys_in_filter(keys: Broadcast, column: Column) -> Column:
+    """Those 64-bit keys of a row's array that may be among those of the filter."""
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def held(values: pd.Series) -> pd.Series:
+        return pd.Series([v[may_hold(keys.value, v.view(np.uint64))] for v in values], dtype=object)
+
+    return held(column)
+
+
 def split_rows(docs: DataFrame, key: Column, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``docs`` in two parts: rows without a mark, and the others left-joined with ``marks`` by ``marks.mark_key``.
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.storage import saved
 
 FAN_OUT = 64
+FIRST_BUCKETS = 4
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -40,12 +41,12 @@ def _are_stars(edges: DataFrame) -> bool:
         "ups > 1 or (ups = 1 and centre = 1)").isEmpty()
 
 
-def linked_classes(members: DataFrame, verify: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
-    """Group the nodes of ``members`` that ``verify`` confirms as linked.
+def linked_classes(nodes: DataFrame, verify: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """Group the items of ``nodes`` that ``verify`` confirms as linked.
 
-    ``members`` has a row for each ``bucket`` and ``node``, with the ``size``
-    of the node's set and how many of its elements are ``shared``, that is,
-    occur in another node too. ``verify`` takes candidate pairs (a, b) and
+    ``nodes`` has a row for each ``node``, with the keys of its ``buckets``,
+    the ``size`` of its set and how many of its elements are ``shared``, that
+    is, occur in another node too. ``verify`` takes candidate pairs (a, b) and
     returns those whose Jaccard similarity reaches ``similarity``. The result
     has a row (node, class_id) for each node with a link.
 
@@ -54,20 +55,22 @@ def linked_classes(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
     a bucket whose members have all joined one class is finished. Only
     buckets that still hold several classes go on, with 64 times as many
     leaders. Nodes with the fewest elements of their own lead first: the
-    original of a group of edited copies has none. So a bucket of thousands
-    of copies costs about one comparison for each, and still no pair of
-    different classes stays unexamined, except where the shared elements are
-    too few for the similarity.
+    original of a group of edited copies has none. A first round over a few
+    buckets of each node unites most of a large group, so the others have
+    little left to compare. So a group of thousands of copies costs a few
+    comparisons for each, and still no pair of different classes stays
+    unexamined, except where the shared elements are too few for the
+    similarity.
     """
     needed = similarity / (1 + similarity)
-    members = saved(members.select("bucket", "node", "size", "shared", F.col("node").alias("class_id"))
-                    .where(F.col("shared") >= similarity * F.col("size")).distinct(), "members")
-    classes, fan = None, 1
-    while True:
+
+    def lead(members: DataFrame, fan: int) -> DataFrame:
         slot = F.pmod(F.xxhash64("node", F.lit(fan)), F.lit(fan))
         first = F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), "node", "size", "shared", "class_id"))
-        leaders = saved(members.groupBy("bucket", slot.alias("slot")).agg(first.alias("leader")).select(
+        return saved(members.groupBy("bucket", slot.alias("slot")).agg(first.alias("leader")).select(
             "bucket", *(F.col(f"leader.{c}").alias(f"leader_{c}") for c in ("node", "size", "shared", "class_id"))), "leaders")
+
+    def links(members: DataFrame, leaders: DataFrame) -> DataFrame:
         pairs = (
             members.join(leaders, "bucket")
             .where((F.col("class_id") != F.col("leader_class_id"))
@@ -75,24 +78,40 @@ def linked_classes(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
             .select(F.least("node", "leader_node").alias("a"), F.greatest("node", "leader_node").alias("b"))
             .distinct()
         )
-        found = saved(verify(pairs).select("a", "b"), "links")
-        if classes is None:
-            classes = saved(components(found), "classes")
-        elif not found.isEmpty():
+        return saved(verify(pairs).select("a", "b"), "links")
+
+    def classed(nodes: DataFrame, classes: DataFrame) -> DataFrame:
+        return nodes.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+
+    nodes = saved(nodes.where(F.col("shared") >= similarity * F.col("size")).select("node", "buckets", "size", "shared"), "nodes")
+    some = _members(nodes.withColumn("class_id", F.col("node")), F.slice("buckets", 1, FIRST_BUCKETS))
+    classes = saved(components(links(some, lead(some, 1))), "classes")
+    nodes, fan = saved(classed(nodes, classes), "nodes"), 1
+    while True:
+        members = _members(nodes, F.col("buckets"))
+        leaders = lead(members, fan)
+        found = links(members, leaders)
+        if not found.isEmpty():
             classes = saved(components(classes.toDF("a", "b").union(found)), "classes")
-        rest = (
-            members.drop("class_id")
-            .join(leaders.select("bucket", F.col("leader_node").alias("node")), ["bucket", "node"], "left_anti")
-            .join(classes, "node", "left")
-            .withColumn("class_id", F.coalesce("class_id", "node"))
-        )
-        unsettled = rest.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-        members = saved(rest.join(unsettled.where("low < high").select("bucket"), "bucket", "left_semi"), "members")
-        if members.isEmpty():
+        rest = _unsettled(_members(classed(nodes.drop("class_id"), classes), F.col("buckets"))).join(
+            leaders.select("bucket", F.col("leader_node").alias("node")), ["bucket", "node"], "left_anti")
+        nodes = saved(_unsettled(rest).groupBy("node", "size", "shared", "class_id").agg(
+            F.collect_list("bucket").alias("buckets")), "nodes")
+        if nodes.isEmpty():
             return classes
         fan *= FAN_OUT
 
 
+def _members(nodes: DataFrame, buckets: Column) -> DataFrame:
+    return nodes.select(F.explode(buckets).alias("bucket"), "node", "size", "shared", "class_id")
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes."""
+    classes = members.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    return members.join(classes.where("low < high").select("bucket"), "bucket", "left_semi")
+
+
 def with_shared(sets: DataFrame, elements: str) -> DataFrame:
     """Columns ``node``, ``size`` and ``shared`` for sets (node, elements), as :func:`linked_classes` needs them."""
     own = (

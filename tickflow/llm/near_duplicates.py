@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.llm.keyfilter import in_filter, key_filter, split_rows
+from tickflow.llm.keyfilter import in_filter, key_filter, keys_in_filter, split_rows
 from tickflow.llm.linking import linked_classes, with_shared
 from tickflow.llm.storage import saved
 from tickflow.llm.words import GOLDEN, ODD, mix, plain_words, window_hashes, word_hashes
@@ -154,9 +154,11 @@ def _classes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     texts = texts.withColumn("node", F.xxhash64("text"))
 
     keyed = saved(texts.select("node", _keys("text").alias("buckets")).where("buckets is not null"), "bands")
-    keyed = keyed.select("node", F.explode("buckets").alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = saved(keyed.join(shared.select("bucket"), "bucket").distinct(), "members")
+    shared = keyed.select("node", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
+        F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    members = saved(
+        keyed.withColumn("buckets", keys_in_filter(key_filter(shared, "bucket"), F.col("buckets")))
+        .where(F.size("buckets") > 0).dropDuplicates(["node"]), "members")
     linkable = in_filter(key_filter(members, "node"), F.col("node"))
     sets = saved(
         texts.where(linkable).select("node", _cells("text").alias("cells")).dropDuplicates(["node"]),

@@ -94,11 +94,12 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     found = saved(
         texts.select("doc_id", "doc", F.explode(candidates("text")).alias("paragraph"))
         .select("doc_id", "doc", "paragraph.*"), "paragraphs")
-    members = found.select(F.explode("buckets").alias("bucket"), "node")
+    different = saved(found.select("node", "buckets", "shingles").dropDuplicates(["node"]), "different")
+    members = different.select(F.explode("buckets").alias("bucket"), "node")
     mixed = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = saved(members.join(mixed.select("bucket"), "bucket", "left_semi").distinct(), "members")
-    sets = saved(found.select("node", "shingles").join(members.select("node").distinct(), "node", "left_semi")
-                 .dropDuplicates(["node"]), "shingles")
+    members = saved(members.join(mixed.select("bucket"), "bucket", "left_semi")
+                    .groupBy("node").agg(F.collect_list("bucket").alias("buckets")), "members")
+    sets = saved(different.select("node", "shingles").join(members.select("node"), "node", "left_semi"), "shingles")
 
     def similar(pairs: DataFrame) -> DataFrame:
         both = (
