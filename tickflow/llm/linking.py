@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.storage import saved
 
-FAN_OUT = 64
+FAN_OUT = 8
 FIRST_BUCKETS = 4
 
 
@@ -53,7 +53,7 @@ def linked_classes(nodes: DataFrame, verify: Callable[[DataFrame], DataFrame], s
     In each round a few leaders of every bucket are compared with all its
     other members. Leaders have then met everybody and leave the bucket, and
     a bucket whose members have all joined one class is finished. Only
-    buckets that still hold several classes go on, with 64 times as many
+    buckets that still hold several classes go on, with 8 times as many
     leaders. Nodes with the fewest elements of their own lead first: the
     original of a group of edited copies has none. A first round over a few
     buckets of each node unites most of a large group, so the others have
