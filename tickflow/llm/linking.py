@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.storage import saved
@@ -60,50 +60,55 @@ def linked_classes(nodes: DataFrame, verify: Callable[[DataFrame], DataFrame], s
     little left to compare. So a group of thousands of copies costs a few
     comparisons for each, and still no pair of different classes stays
     unexamined, except where the shared elements are too few for the
-    similarity.
+    similarity. Two nodes are compared in the first bucket that they still
+    share, so several common buckets do not repeat a pair.
     """
     needed = similarity / (1 + similarity)
 
     def lead(members: DataFrame, fan: int) -> DataFrame:
         slot = F.pmod(F.xxhash64("node", F.lit(fan)), F.lit(fan))
-        first = F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), "node", "size", "shared", "class_id"))
+        first = F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), "node", "size", "shared", "class_id", "buckets"))
         return saved(members.groupBy("bucket", slot.alias("slot")).agg(first.alias("leader")).select(
-            "bucket", *(F.col(f"leader.{c}").alias(f"leader_{c}") for c in ("node", "size", "shared", "class_id"))), "leaders")
+            "bucket", *(F.col(f"leader.{c}").alias(f"leader_{c}") for c in ("node", "size", "shared", "class_id", "buckets"))), "leaders")
 
     def links(members: DataFrame, leaders: DataFrame) -> DataFrame:
+        first_common = F.array_min(F.array_intersect("buckets", "leader_buckets"))
         pairs = (
             members.join(leaders, "bucket")
             .where((F.col("class_id") != F.col("leader_class_id"))
-                   & (F.least("shared", "leader_shared") >= needed * (F.col("size") + F.col("leader_size"))))
+                   & (F.least("shared", "leader_shared") >= needed * (F.col("size") + F.col("leader_size")))
+                   & (F.col("bucket") == first_common))
             .select(F.least("node", "leader_node").alias("a"), F.greatest("node", "leader_node").alias("b"))
             .distinct()
         )
         return saved(verify(pairs).select("a", "b"), "links")
 
-    def classed(nodes: DataFrame, classes: DataFrame) -> DataFrame:
-        return nodes.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+    def open_nodes(members: DataFrame) -> DataFrame:
+        return saved(_unsettled(members).groupBy("node", "size", "shared", "class_id").agg(
+            F.collect_list("bucket").alias("buckets")), "nodes")
+
+    def classed(members: DataFrame, classes: DataFrame) -> DataFrame:
+        return members.drop("class_id").join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
 
-    nodes = saved(nodes.where(F.col("shared") >= similarity * F.col("size")).select("node", "buckets", "size", "shared"), "nodes")
-    some = _members(nodes.withColumn("class_id", F.col("node")), F.slice("buckets", 1, FIRST_BUCKETS))
+    nodes = saved(nodes.where(F.col("shared") >= similarity * F.col("size")).select(
+        "node", "buckets", "size", "shared", F.col("node").alias("class_id")), "nodes")
+    some = _members(nodes.withColumn("buckets", F.slice("buckets", 1, FIRST_BUCKETS)))
     classes = saved(components(links(some, lead(some, 1))), "classes")
-    nodes, fan = saved(classed(nodes, classes), "nodes"), 1
-    while True:
-        members = _members(nodes, F.col("buckets"))
+    nodes, fan = open_nodes(_members(classed(nodes, classes))), 1
+    while not nodes.isEmpty():
+        members = _members(nodes)
         leaders = lead(members, fan)
         found = links(members, leaders)
         if not found.isEmpty():
             classes = saved(components(classes.toDF("a", "b").union(found)), "classes")
-        rest = _unsettled(_members(classed(nodes.drop("class_id"), classes), F.col("buckets"))).join(
-            leaders.select("bucket", F.col("leader_node").alias("node")), ["bucket", "node"], "left_anti")
-        nodes = saved(_unsettled(rest).groupBy("node", "size", "shared", "class_id").agg(
-            F.collect_list("bucket").alias("buckets")), "nodes")
-        if nodes.isEmpty():
-            return classes
+        rest = members.join(leaders.select("bucket", F.col("leader_node").alias("node")), ["bucket", "node"], "left_anti")
+        nodes = open_nodes(classed(rest, classes))
         fan *= FAN_OUT
+    return classes
 
 
-def _members(nodes: DataFrame, buckets: Column) -> DataFrame:
-    return nodes.select(F.explode(buckets).alias("bucket"), "node", "size", "shared", "class_id")
+def _members(nodes: DataFrame) -> DataFrame:
+    return nodes.select(F.explode("buckets").alias("bucket"), "*")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
