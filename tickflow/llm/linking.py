@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.llm.keyfilter import key_filter, keys_in_filter
 from tickflow.llm.storage import saved
 
 FAN_OUT = 8
@@ -94,7 +95,10 @@ def linked_classes(nodes: DataFrame, verify: Callable[[DataFrame], DataFrame], s
         "node", "buckets", "size", "shared", F.col("node").alias("class_id")), "nodes")
     some = _members(nodes.withColumn("buckets", F.slice("buckets", 1, FIRST_BUCKETS)))
     classes = saved(components(links(some, lead(some, 1))), "classes")
-    nodes, fan = open_nodes(_members(classed(nodes, classes))), 1
+    nodes = classed(nodes, classes)
+    mixed = key_filter(_mixed(_members(nodes)), "bucket")
+    nodes = saved(nodes.withColumn("buckets", keys_in_filter(mixed, F.col("buckets"))).where(F.size("buckets") > 0), "nodes")
+    fan = 1
     while not nodes.isEmpty():
         members = _members(nodes)
         leaders = lead(members, fan)
@@ -113,16 +117,23 @@ def _members(nodes: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets that hold several classes."""
+    return members.join(_mixed(members), "bucket", "left_semi")
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """The buckets that hold several classes."""
     classes = members.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    return members.join(classes.where("low < high").select("bucket"), "bucket", "left_semi")
+    return classes.where("low < high").select("bucket")
+
+
+def element_counts(sets: DataFrame, elements: str) -> DataFrame:
+    """Each ``element`` of sets (node, elements), with the number of ``sets`` that hold it and the least ``node``."""
+    return sets.select("node", F.explode(elements).alias("element")).groupBy("element").agg(
+        F.min("node").alias("node"), F.count("*").alias("sets"))
 
 
-def with_shared(sets: DataFrame, elements: str) -> DataFrame:
+def with_shared(sets: DataFrame, elements: str, counts: DataFrame) -> DataFrame:
     """Columns ``node``, ``size`` and ``shared`` for sets (node, elements), as :func:`linked_classes` needs them."""
-    own = (
-        sets.select("node", F.explode(elements).alias("element"))
-        .groupBy("element").agg(F.min("node").alias("node"), F.count("*").alias("sets")).where("sets = 1")
-        .groupBy("node").agg(F.count("*").alias("own"))
-    )
+    own = counts.where("sets = 1").groupBy("node").agg(F.count("*").alias("own"))
     return sets.select("node", F.size(elements).alias("size")).join(own, "node", "left").select(
         "node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))

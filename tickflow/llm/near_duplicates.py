@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.llm.keyfilter import in_filter, key_filter, keys_in_filter, split_rows
-from tickflow.llm.linking import linked_classes, with_shared
+from tickflow.llm.linking import element_counts, linked_classes, with_shared
 from tickflow.llm.storage import saved
-from tickflow.llm.words import GOLDEN, ODD, mix, plain_words, window_hashes, word_hashes
+from tickflow.llm.words import GOLDEN, ODD, mix, numbered, plain_words, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -28,12 +28,8 @@ def shingle_cells(text: str | None) -> np.ndarray:
     from 0, so the plain Jaccard similarity of two cell sets is the weighted
     one of the texts.
     """
-    shingles = np.sort(window_hashes(word_hashes(plain_words(text)), SHINGLE_WORDS))
-    if not len(shingles):
-        return shingles
-    starts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]])
-    copy = np.arange(len(shingles)) - np.repeat(starts, np.diff(np.r_[starts, len(shingles)]))
-    return mix(shingles + copy.astype(np.uint64) * GOLDEN)
+    shingles = window_hashes(word_hashes(plain_words(text)), SHINGLE_WORDS)
+    return numbered(shingles) if len(shingles) else shingles
 
 
 def dart_signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
@@ -173,7 +169,7 @@ def _classes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         )
         return both.where(F.col("common") >= SIMILARITY * (F.col("n_a") + F.col("n_b") - F.col("common")))
 
-    classes = linked_classes(members.join(with_shared(sets, "cells"), "node"), similar, SIMILARITY)
+    classes = linked_classes(members.join(with_shared(sets, "cells", element_counts(sets, "cells")), "node"), similar, SIMILARITY)
     has_words = F.col("text").rlike(r"[^\s\p{Punct}]")
     placed = saved(
         texts.select("doc_id", "node", F.coalesce(has_words, F.lit(False)).alias("has_words"))

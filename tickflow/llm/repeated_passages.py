@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.llm.keyfilter import key_filter, may_hold, split_rows
-from tickflow.llm.linking import linked_classes, with_shared
+from tickflow.llm.linking import element_counts, linked_classes, with_shared
 from tickflow.llm.storage import saved
-from tickflow.llm.words import GOLDEN, ODD, mix, raw_bytes, sliding_min, window_hashes, word_hashes
+from tickflow.llm.words import GOLDEN, ODD, mix, numbered, raw_bytes, sliding_min, window_hashes, word_hashes
 
 PASSAGE_WORDS = 51       # every repeated passage of so many words is found
 PARAGRAPH_WORDS = 32
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 2, 5
+FREQUENT = (4, 16, 64, 256)      # numbers of paragraphs with a shingle at which it counts as more frequent
 SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * GOLDEN)[:, None] | np.uint64(1)
 HALF = np.uint64(32)       # half of a hash tells the shingles of two paragraphs apart
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -58,11 +60,34 @@ def _keys(texts: pd.Series) -> pd.Series:
     return pd.Series([np.unique(paragraphs(t)[1]).view(np.int64) for t in texts], dtype=object)
 
 
+def rarest(counts: DataFrame, shingles: Column) -> Column:
+    """The four rarest shingles of a paragraph, as keys of which two similar paragraphs share at least one.
+
+    Paragraphs have 28 shingles, and similar ones differ in three at most. If
+    all are put in one order, their first four therefore meet. Rare ones come
+    first, so edited copies of a frequent paragraph have few keys in common.
+    """
+    size = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
+    most_different = size - math.ceil(2 * size * SIMILARITY / (1 + SIMILARITY))
+    key = F.shiftleft(F.col("element").cast("long"), 32).alias("key")
+    levels = [key_filter(counts.where(F.col("sets") >= least).select(key), "key") for least in FREQUENT]
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def first(column: pd.Series) -> pd.Series:
+        rows = np.vstack(column.to_list()).view(np.uint32).astype(np.uint64) << HALF
+        level = sum(may_hold(held.value, rows).astype(np.uint64) for held in levels)
+        order = (rows >> np.uint64(3)) | (level << np.uint64(61))
+        return pd.Series(list(np.sort(order, axis=1)[:, :most_different + 1].view(np.int64)), dtype=object)
+
+    return first(shingles)
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per paragraph that repeats: ``doc_id``, ``first_word``, ``n_words``, ``class_id``, ``kept``.
 
-    Paragraphs of 32 words whose five-word shingles have a Jaccard similarity
-    of 0.8 or more, also through others, share a ``class_id``. The paragraph
+    Paragraphs of 32 words whose five-word shingles, counted with repeats,
+    have a Jaccard similarity of 0.8 or more, also through others, share a
+    ``class_id``. The paragraph
     of the least (doc_id, first_word) is ``kept``, the others are removals.
     ``first_word`` counts the words between ASCII white space from 0. Words
     are compared without case. Only paragraphs that occur in two documents
@@ -71,7 +96,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     Texts are scanned twice and never shuffled, as in the search for
     near-duplicate documents. Equal paragraphs are one node throughout, so
-    only edited ones have to be compared.
+    only edited ones have to be compared. Of the paragraphs that collide in a
+    band, those are compared that share one of their rarest shingles.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     texts = texts.withColumn("doc", F.xxhash64("doc_id", "text"))
@@ -87,7 +113,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
             passes = may_hold(wanted.value, keys)
             out.append([
                 {"first_word": int(starts[i]), "node": int(window_hashes(shingles[i], shingles.shape[1]).view(np.int64)[0]),
-                 "buckets": keys[i][passes[i]].view(np.int64), "shingles": np.unique((shingles[i] >> HALF).astype(np.uint32)).view(np.int32)}
+                 "buckets": keys[i][passes[i]].view(np.int64), "shingles": (numbered(shingles[i]) >> HALF).astype(np.uint32).view(np.int32)}
                 for i in np.flatnonzero(passes.any(axis=1))])
         return pd.Series(out, dtype=object)
 
@@ -97,9 +123,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     different = saved(found.select("node", "buckets", "shingles").dropDuplicates(["node"]), "different")
     members = different.select(F.explode("buckets").alias("bucket"), "node")
     mixed = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = saved(members.join(mixed.select("bucket"), "bucket", "left_semi")
-                    .groupBy("node").agg(F.collect_list("bucket").alias("buckets")), "members")
-    sets = saved(different.select("node", "shingles").join(members.select("node"), "node", "left_semi"), "shingles")
+    colliding = members.join(mixed.select("bucket"), "bucket", "left_semi").select("node").distinct()
+    sets = saved(different.select("node", "shingles").join(colliding, "node", "left_semi"), "shingles")
 
     def similar(pairs: DataFrame) -> DataFrame:
         both = (
@@ -109,7 +134,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         )
         return both.where(F.col("common") >= SIMILARITY * (F.col("total") - F.col("common")))
 
-    classes = linked_classes(members.join(with_shared(sets, "shingles"), "node"), similar, SIMILARITY)
+    counts = saved(element_counts(sets, "shingles"), "counts")
+    rare = sets.select("node", rarest(counts, F.col("shingles")).alias("buckets"))
+    classes = linked_classes(rare.join(with_shared(sets, "shingles", counts), "node"), similar, SIMILARITY)
     placed = saved(found.select("node", "doc_id", "doc", "first_word").join(classes, "node", "left")
                    .withColumn("class_id", F.coalesce("class_id", "node")).drop("node").distinct(), "placed")
     place = F.struct("doc_id", "doc", "first_word")

@@ -46,6 +46,14 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def numbered(hashes: np.ndarray) -> np.ndarray:
+    """A multiset as a set: equal hashes get a number each, from 0, which enters the result."""
+    hashes = np.sort(hashes)
+    starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+    copy = np.arange(len(hashes)) - np.repeat(starts, np.diff(np.r_[starts, len(hashes)]))
+    return mix(hashes + copy.astype(np.uint64) * GOLDEN)
+
+
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     """The least of each run of ``size`` values along the last axis, in log2(size) steps."""
     size = min(size, values.shape[-1])
