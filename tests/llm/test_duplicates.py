@@ -4,10 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickflow.llm import near_duplicates as near
 from tickflow.llm import repeated_passages as passages
-from tickflow.llm.linking import components
+from tickflow.llm.linking import components, element_counts
 
 
 def prose(rng, n):
@@ -96,6 +97,23 @@ def test_passages_are_found_wherever_they_stand(documents):
     assert all(left[i] == t for i, t in rows if i >= 100 or i == 0)
 
 
+def test_similar_paragraphs_share_a_rare_shingle(spark):
+    rng = np.random.default_rng(7)
+    base = rng.integers(0, 2 ** 31, 28, dtype=np.int32)
+    sets = [base]
+    for i in range(40):                         # up to four of 28 shingles differ, some of them in several sets
+        other = base.copy()
+        other[rng.choice(28, i % 5, replace=False)] = rng.integers(0, 30, i % 5, dtype=np.int32) + 30 * np.arange(i % 5)
+        sets.append(other)
+    table = spark.createDataFrame([(i, s.tolist()) for i, s in enumerate(sets)], "node long, shingles array<int>")
+    keys = {r.node: set(r.keys) for r in table.select(
+        "node", passages.rarest(element_counts(table, "shingles"), F.col("shingles")).alias("keys")).collect()}
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            common = len(set(a.tolist()) & set(b.tolist()))
+            assert common < 0.8 * (56 - common) or keys[i] & keys[j]
+
+
 def test_odd_documents_of_passages(documents):
     long = " ".join(prose(random.Random(9), 70))
     rows = [(1, None), (2, ""), (3, long), (3, long), (None, "short"), (5, "one word " * 500)]
