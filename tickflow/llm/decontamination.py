@@ -26,33 +26,39 @@ UNITS = frozenset(
 LITERAL, NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = range(4)
 SLOT_CODES = mix(np.array([0, 101, 102, 103], np.uint64))
 
+# Of each known word: its hash, its kind, whether it has a capital and whether it ends a sentence.
+FACTS = np.dtype([("code", np.uint64), ("kind", np.int64), ("capital", bool), ("ends", bool)])
+
 
 class Canonical:
     """Turns words into codes in which numbers, units and names are placeholders."""
 
     def __init__(self):
         self.numbers: dict[bytes, int] = {}
-        self.facts: list[tuple] = []
+        self.facts = np.zeros(1024, FACTS)
 
     def look_up(self, word: bytes) -> int:
         bare = word.strip(PUNCTUATION)
         plain = bare.lower()
         kind = NUMBER_SLOT if NUMBER.fullmatch(bare) else UNIT_SLOT if plain in UNITS else LITERAL
-        self.numbers[word] = number = len(self.facts)
-        self.facts.append((xxh3_64_intdigest(plain), kind, bare[:1].isupper(), word.rstrip(b"\"')")[-1:] in b".!?:" and bare != b""))
+        self.numbers[word] = number = len(self.numbers)
+        if number == len(self.facts):
+            self.facts = np.concatenate([self.facts, np.zeros_like(self.facts)])
+        self.facts[number] = (xxh3_64_intdigest(plain), kind, bare[:1].isupper(),
+                              word.rstrip(b"\"')")[-1:] in b".!?:" and bare != b"")
         return number
 
     def codes(self, text: str | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The words, their codes and the kind of each. A capital that does not begin a sentence marks a name."""
         words = raw_bytes(text).split()
-        if len(self.facts) > KNOWN_WORDS:
+        if len(self.numbers) > KNOWN_WORDS:
             self.__init__()
         numbers = self.numbers
         places = [numbers[w] if w in numbers else self.look_up(w) for w in words]
-        facts = [self.facts[i] for i in places]
-        if not facts:
+        if not places:
             return words, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        code, kind, capital, ends = (np.array(c, t) for c, t in zip(zip(*facts), (np.uint64, np.int64, bool, bool)))
+        facts = self.facts[places]
+        code, kind, capital, ends = (facts[name] for name in FACTS.names)
         inside = np.r_[False, ~ends[:-1]]
         kind[capital & inside & (kind == LITERAL)] = NAME_SLOT
         return words, np.where(kind == LITERAL, code, SLOT_CODES[kind]), kind
