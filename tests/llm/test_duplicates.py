@@ -97,6 +97,32 @@ def test_passages_are_found_wherever_they_stand(documents):
     assert all(left[i] == t for i, t in rows if i >= 100 or i == 0)
 
 
+def test_similar_paragraphs_share_a_band():
+    rng = np.random.default_rng(11)
+    pairs = []
+    for common in (25, 26, 27):                 # of 28 shingles, that is, a similarity of 0.81 to 0.93
+        both = rng.integers(0, 2 ** 63, (2000, 28), dtype=np.uint64)
+        other = both.copy()
+        other[:, common:] = rng.integers(0, 2 ** 63, (2000, 28 - common), dtype=np.uint64)
+        pairs.append((passages.band_keys(both) == passages.band_keys(other)).any(axis=1).mean())
+    assert min(pairs) > 0.995
+
+
+def test_edited_paragraphs_equal_brute_force(documents):
+    rng = random.Random(13)
+    rows = []
+    for i in range(150):                        # each passage and a copy with other words at every 33rd place
+        words = prose(rng, 130)
+        copy = [w if at % 33 else "new" + str(at) for at, w in enumerate(words)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(copy))]
+    pieces = [(i, start, set(shingles.tolist())) for i, text in rows
+              for start, _, found in [passages.paragraphs(text)] for start, shingles in zip(start.tolist(), found)]
+    similar = {piece[:2] for a in pieces for b in pieces if a[0] // 2 == b[0] // 2 and a[0] != b[0]
+               and len(a[2] & b[2]) >= 0.8 * len(a[2] | b[2]) for piece in (a, b)}
+    found = {(r.doc_id, r.first_word) for r in passages.repeated_passages(documents(rows)).collect()}
+    assert len(similar) > 200 and len(similar - found) <= 0.01 * len(similar)
+
+
 def test_similar_paragraphs_share_a_rare_shingle(spark):
     rng = np.random.default_rng(7)
     base = rng.integers(0, 2 ** 31, 28, dtype=np.int32)

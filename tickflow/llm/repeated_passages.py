@@ -20,9 +20,10 @@ PASSAGE_WORDS = 51       # every repeated passage of so many words is found
 PARAGRAPH_WORDS = 32
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 2, 5
+BANDS, ROWS = 14, 4        # 99.9% of the pairs at the similarity share a band
+BLOCK = 256                # paragraphs whose least shingles are taken at once
 FREQUENT = (4, 16, 64, 256)      # numbers of paragraphs with a shingle at which it counts as more frequent
-SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * GOLDEN)[:, None] | np.uint64(1)
+SEEDS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)).astype(np.uint32)[:, None, None]
 HALF = np.uint64(32)       # half of a hash tells the shingles of two paragraphs apart
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -48,11 +49,18 @@ def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     least_somewhere = ~sliding_min(np.concatenate([edge, ~low, edge]), span) == rank
     least_somewhere[1:] &= rank[1:] != rank[:-1]
     starts = np.flatnonzero(least_somewhere)
-    least = sliding_min(shingles * SEEDS, inside)[:, starts]
+    shingles = shingles[starts[:, None] + np.arange(inside)]
+    return starts, band_keys(shingles), shingles
+
+
+def band_keys(shingles: np.ndarray) -> np.ndarray:
+    """A key for each paragraph and band, from the least shingles under the band's orders; repeats count."""
+    halves = (numbered(shingles) >> HALF).astype(np.uint32).T
+    least = np.concatenate([(halves[:, at:at + BLOCK] * SEEDS).min(axis=1) for at in range(0, len(shingles), BLOCK)], axis=1)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for row in range(ROWS):
         keys = mix(keys * ODD + least[row * BANDS:(row + 1) * BANDS].T)
-    return starts, keys, shingles[starts[:, None] + np.arange(inside)]
+    return keys
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))

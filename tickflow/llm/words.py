@@ -47,10 +47,12 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def numbered(hashes: np.ndarray) -> np.ndarray:
-    """A multiset as a set: equal hashes get a number each, from 0, which enters the result."""
+    """Multisets along the last axis as sets: equal hashes get a number each, from 0, which enters the result."""
     hashes = np.sort(hashes)
-    starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-    copy = np.arange(len(hashes)) - np.repeat(starts, np.diff(np.r_[starts, len(hashes)]))
+    place = np.arange(hashes.shape[-1])
+    starts = np.broadcast_to(place, hashes.shape).copy()
+    starts[..., 1:][hashes[..., 1:] == hashes[..., :-1]] = 0
+    copy = place - np.maximum.accumulate(starts, axis=-1)
     return mix(hashes + copy.astype(np.uint64) * GOLDEN)
 
 
