@@ -116,11 +116,29 @@ def test_edited_paragraphs_equal_brute_force(documents):
         copy = [w if at % 33 else "new" + str(at) for at, w in enumerate(words)]
         rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(copy))]
     pieces = [(i, start, set(shingles.tolist())) for i, text in rows
-              for start, _, found in [passages.paragraphs(text)] for start, shingles in zip(start.tolist(), found)]
+              for start, _, found, _ in [passages.paragraphs(text)] for start, shingles in zip(start.tolist(), found)]
     similar = {piece[:2] for a in pieces for b in pieces if a[0] // 2 == b[0] // 2 and a[0] != b[0]
                and len(a[2] & b[2]) >= 0.8 * len(a[2] | b[2]) for piece in (a, b)}
-    found = {(r.doc_id, r.first_word) for r in passages.repeated_passages(documents(rows)).collect()}
-    assert len(similar) > 200 and len(similar - found) <= 0.01 * len(similar)
+    found = [(r.doc_id, range(r.first_word, r.first_word + r.n_words)) for r in passages.repeated_passages(documents(rows)).collect()]
+    missed = [(i, start) for i, start in similar if not any(i == j and start in r and start + 31 in r for j, r in found)]
+    assert len(similar) > 200 and len(missed) <= 0.01 * len(similar)
+
+
+def test_passages_are_cut_to_their_ends(documents):
+    rng = random.Random(17)
+    rows, parts = [], {}
+    for k, size in enumerate([51, 52, 60, 71, 90, 130] * 4):
+        passage = prose(rng, size)
+        for i in (3 * k, 3 * k + 1, 3 * k + 2):
+            parts[i] = prose(rng, rng.randint(4, 60)), passage, prose(rng, rng.randint(4, 60))
+            rows.append((i, " ".join(sum(parts[i], []))))
+    left = {r.doc_id: r.text for r in passages.remove_repeats(documents(rows)).collect()}
+    for i, text in rows:
+        before, passage, after = parts[i]
+        if i % 3 == 0:
+            assert left[i] == text
+        else:
+            assert not set(left[i].split()) & set(passage) - set(before + after)
 
 
 def test_similar_paragraphs_share_a_rare_shingle(spark):

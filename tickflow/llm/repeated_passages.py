@@ -18,6 +18,7 @@ from tickflow.llm.words import GOLDEN, ODD, mix, numbered, raw_bytes, sliding_mi
 
 PASSAGE_WORDS = 51       # every repeated passage of so many words is found
 PARAGRAPH_WORDS = 32
+EDGE_WORDS = PASSAGE_WORDS - PARAGRAPH_WORDS     # a passage reaches no further beyond its outermost paragraphs
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 14, 4        # 99.9% of the pairs at the similarity share a band
@@ -28,8 +29,8 @@ HALF = np.uint64(32)       # half of a hash tells the shingles of two paragraphs
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start words, band keys and shingles of the text's paragraphs of 32 words.
+def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start words, band keys and shingles of the text's paragraphs of 32 words, and the hashes of all words.
 
     Line breaks do not bound a copied passage, so paragraphs start where the
     content says: at each word whose shingle hash is the least among 20
@@ -39,7 +40,7 @@ def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     hashes = word_hashes(raw_bytes((text or "").lower()).split())
     if len(hashes) < PASSAGE_WORDS:
-        return np.zeros(0, np.int64), np.zeros((0, BANDS), np.uint64), np.zeros((0, 1), np.uint64)
+        return np.zeros(0, np.int64), np.zeros((0, BANDS), np.uint64), np.zeros((0, 1), np.uint64), hashes
     shingles = window_hashes(hashes, SHINGLE_WORDS)
     inside = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
     rank = shingles[:len(hashes) - PARAGRAPH_WORDS + 1]
@@ -50,7 +51,7 @@ def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     least_somewhere[1:] &= rank[1:] != rank[:-1]
     starts = np.flatnonzero(least_somewhere)
     shingles = shingles[starts[:, None] + np.arange(inside)]
-    return starts, band_keys(shingles), shingles
+    return starts, band_keys(shingles), shingles, hashes
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
@@ -90,13 +91,23 @@ def rarest(counts: DataFrame, shingles: Column) -> Column:
     return first(shingles)
 
 
+@F.pandas_udf(T.IntegerType())
+def _equal_words(words: pd.Series, others: pd.Series) -> pd.Series:
+    """How many words two lists have in common before the first difference."""
+    return pd.Series([next((i for i, (a, b) in enumerate(zip(x, y)) if a != b), min(len(x), len(y)))
+                      for x, y in zip(words, others)], dtype="int32")
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per paragraph that repeats: ``doc_id``, ``first_word``, ``n_words``, ``class_id``, ``kept``.
+    """One row per piece of text that repeats: ``doc_id``, ``first_word``, ``n_words``, ``class_id``, ``kept``.
 
     Paragraphs of 32 words whose five-word shingles, counted with repeats,
     have a Jaccard similarity of 0.8 or more, also through others, share a
     ``class_id``. The paragraph
-    of the least (doc_id, first_word) is ``kept``, the others are removals.
+    of the least (doc_id, first_word) is ``kept``, with those that overlap it; the others are removals.
+    Each piece is a paragraph with the words on both sides that equal those
+    around the first equal paragraph, or around the kept one if it is the
+    first itself. The pieces of a passage overlap and cover it to its ends.
     ``first_word`` counts the words between ASCII white space from 0. Words
     are compared without case. Only paragraphs that occur in two documents
     count; null and short texts and an empty table have none. Rows that
@@ -113,15 +124,19 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     shared = keyed.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
     wanted = key_filter(shared.where("low < high"), "bucket")
 
-    @F.pandas_udf("array<struct<first_word: int, node: long, buckets: array<long>, shingles: array<int>>>")
+    @F.pandas_udf("array<struct<first_word: int, node: long, buckets: array<long>, shingles: array<int>, "
+                  "before: array<long>, after: array<long>>>")
     def candidates(column: pd.Series) -> pd.Series:
         out = []
         for text in column:
-            starts, keys, shingles = paragraphs(text)
+            starts, keys, shingles, hashes = paragraphs(text)
             passes = may_hold(wanted.value, keys)
+            words = hashes.view(np.int64)
             out.append([
                 {"first_word": int(starts[i]), "node": int(window_hashes(shingles[i], shingles.shape[1]).view(np.int64)[0]),
-                 "buckets": keys[i][passes[i]].view(np.int64), "shingles": (numbered(shingles[i]) >> HALF).astype(np.uint32).view(np.int32)}
+                 "buckets": keys[i][passes[i]].view(np.int64), "shingles": (numbered(shingles[i]) >> HALF).astype(np.uint32).view(np.int32),
+                 "before": words[max(0, starts[i] - EDGE_WORDS):starts[i]][::-1],
+                 "after": words[starts[i] + PARAGRAPH_WORDS:starts[i] + PASSAGE_WORDS]}
                 for i in np.flatnonzero(passes.any(axis=1))])
         return pd.Series(out, dtype=object)
 
@@ -145,19 +160,35 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     counts = saved(element_counts(sets, "shingles"), "counts")
     rare = sets.select("node", rarest(counts, F.col("shingles")).alias("buckets"))
     classes = linked_classes(rare.join(with_shared(sets, "shingles", counts), "node"), similar, SIMILARITY)
-    placed = saved(found.select("node", "doc_id", "doc", "first_word").join(classes, "node", "left")
-                   .withColumn("class_id", F.coalesce("class_id", "node")).drop("node").distinct(), "placed")
-    place = F.struct("doc_id", "doc", "first_word")
-    firsts = placed.groupBy("class_id").agg(
-        F.min(place).alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    return placed.join(firsts, "class_id").select(
-        "doc_id", "first_word", F.lit(PARAGRAPH_WORDS).alias("n_words"), "class_id",
-        place.eqNullSafe(F.col("first")).alias("kept"))
+    placed = saved(found.select("node", "doc_id", "doc", "first_word", "before", "after").join(classes, "node", "left")
+                   .withColumn("class_id", F.coalesce("class_id", "node")).distinct(), "placed")
+    place = F.struct("doc_id", "doc", "first_word", "before", "after")
+    firsts = saved(placed.groupBy("class_id", "node").agg(
+        F.min(place).alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high")), "firsts")
+    originals = firsts.groupBy("class_id").agg(
+        F.min("first").alias("original"), F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    models = firsts.select("class_id", "node", "first").join(originals.select("class_id", "original"), "class_id")
+    model = F.when(place.eqNullSafe(F.col("first")), F.col("original")).otherwise(F.col("first"))
+    # Paragraphs a few words apart are similar too, so the kept one does not remove those that overlap it.
+    kept = (F.col("doc") == F.col("original.doc")) & (F.col("first_word") < F.col("original.first_word") + PARAGRAPH_WORDS)
+    pieces = saved(
+        placed.join(models.drop("class_id"), "node").withColumn("model", model).select(
+            "doc_id", "doc", "first_word", "class_id", kept.alias("kept"),
+            F.col("model.doc").alias("model_doc"), F.col("model.first_word").alias("model_word"),
+            _equal_words("before", "model.before").alias("left"), _equal_words("after", "model.after").alias("right")),
+        "pieces")
+    # A kept piece reaches as far as any copy that was compared with it.
+    widest = pieces.where("not kept").groupBy(F.col("model_doc").alias("doc"), F.col("model_word").alias("first_word")).agg(
+        F.max("left").alias("left"), F.max("right").alias("right"))
+    kept = pieces.where("kept").drop("left", "right").join(widest, ["doc", "first_word"], "left").fillna(0, ["left", "right"])
+    return pieces.where("not kept").unionByName(kept).select(
+        "doc_id", (F.col("first_word") - F.col("left")).alias("first_word"),
+        (F.col("left") + PARAGRAPH_WORDS + F.col("right")).alias("n_words"), "class_id", "kept")
 
 
 @F.pandas_udf(T.StringType())
-def _without(texts: pd.Series, starts: pd.Series) -> pd.Series:
-    return pd.Series([t if s is None else cut_words(t, s, PARAGRAPH_WORDS) for t, s in zip(texts, starts)], dtype=object)
+def _without(texts: pd.Series, places: pd.Series) -> pd.Series:
+    return pd.Series([t if p is None else cut_words(t, p, 1) for t, p in zip(texts, places)], dtype=object)
 
 
 def cut_words(text: str, starts, size: int) -> str:
@@ -172,13 +203,14 @@ def cut_words(text: str, starts, size: int) -> str:
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with each repeated paragraph cut out of all documents but the one that keeps it.
+    """``docs`` with each repeated passage cut out of all documents but the one that keeps it.
 
     Columns and their order stay. Documents of which only white space is left
     are dropped; those that had none to begin with stay.
     """
     cuts = repeated_passages(docs, id_column, text_column).where("not kept").groupBy(
-        F.xxhash64("doc_id").alias("mark_key")).agg(F.collect_set("first_word").alias("mark_words"))
+        F.xxhash64("doc_id").alias("mark_key")).agg(
+        F.array_distinct(F.flatten(F.collect_list(F.expr("sequence(first_word, first_word + n_words - 1)")))).alias("mark_words"))
     uncut, cut = split_rows(docs, F.xxhash64(id_column), saved(cuts, "cuts"))
     left = F.when(F.col("mark_words").isNull(), F.col(text_column)).otherwise(_without(text_column, "mark_words"))
     has_words = F.col("mark_words").isNull() | F.col(text_column).rlike(r"[^\x20\x09-\x0D]")
