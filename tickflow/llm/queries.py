@@ -13,8 +13,10 @@ from tickflow.llm.lattice_scores import lattice_scores
 from tickflow.llm.licenses import license_notices
 from tickflow.llm.mixing import mix_sources
 from tickflow.llm.near_duplicates import near_duplicates
+from tickflow.llm.nearest import nearest_vectors
 from tickflow.llm.quality import quality_verdicts
 from tickflow.llm.repeated_passages import repeated_passages
+from tickflow.llm.resampling import resample
 from tickflow.llm.token_counts import token_counts
 
 
@@ -75,3 +77,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document; a seventh of them is held out from training."""
     return lattice_scores(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), fold(7) == 2)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn with a preference for texts like those of the benchmark."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every row whose ``vec_id`` is divisible by 20."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
