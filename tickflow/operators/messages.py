@@ -107,6 +107,11 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     return parse_iso_time(values, "_time_text", "event_time").select("msg_offset", "symbol", "price", "event_time")
 
 
+def _kept(messages: DataFrame) -> list[str]:
+    """Columns that decoding hands on: the offset and, in a replay, the watermark that the message met."""
+    return [c for c in ("msg_offset", "watermark") if c in messages.columns]
+
+
 def _message_head(messages: DataFrame, body_key: str) -> DataFrame:
     """msg_offset, symbol, timestamp and the body variant of every message.
 
@@ -114,15 +119,16 @@ def _message_head(messages: DataFrame, body_key: str) -> DataFrame:
     dropped after the decoding barrier, so no filter is pushed beneath the
     parsing (where it would repeat the parse once per condition).
     """
-    obj = messages.select("msg_offset", J.parse_object(F.col("value")).alias("_obj"))
+    kept = _kept(messages)
+    obj = messages.select(*kept, J.parse_object(F.col("value")).alias("_obj"))
     typed = obj.select(
-        "msg_offset",
+        *kept,
         *J.typed_parts(J.field(F.col("_obj"), "symbol"), "_s"),
         *J.typed_parts(J.field(F.col("_obj"), "timestamp"), "_t"),
         J.field(F.col("_obj"), body_key).alias("_body"),
     )
     values = typed.select(
-        "msg_offset",
+        *kept,
         J.string_from_parts("_s").alias("symbol"),
         J.string_from_parts("_t").alias("_time_text"),
         "_body",
@@ -163,15 +169,16 @@ def nested_stat_messages(messages: DataFrame) -> DataFrame:
     """
     head = _message_head(messages, "stats")
     arr = _entries(F.col("_body"), F.col("_body_type"), allow_object=True)
-    with_arr = head.select("msg_offset", "symbol", "timestamp", arr.alias("_arr"))
+    kept = _kept(head)
+    with_arr = head.select(*kept, "symbol", "timestamp", arr.alias("_arr"))
     entries = F.transform("_arr", lambda e, i: F.struct(
         i.alias("entry"), J.json_type(e).startswith("OBJECT").alias("is_object"), _label_field(e).alias("window"),
         _number_field(e, "avg_price").alias("avg_price"), _number_field(e, "std_price").alias("std_price"),
     ))
-    decoded = with_arr.select("msg_offset", "symbol", "timestamp", entries.alias("_all"))
+    decoded = with_arr.select(*kept, "symbol", "timestamp", entries.alias("_all"))
     readable = _readable(_barrier(decoded, "stat_messages")).filter(F.forall("_all", lambda e: e["is_object"]))
     return readable.select(
-        "msg_offset", "symbol", "timestamp",
+        *kept, "symbol", "timestamp",
         F.transform(F.filter("_all", lambda e: e["window"].isNotNull()), lambda e: F.struct(
             e["entry"].alias("entry"), e["window"].alias("window"),
             e["avg_price"].alias("avg_price"), e["std_price"].alias("std_price"))).alias("entries"),
@@ -183,9 +190,11 @@ def decode_stat_messages(messages: DataFrame) -> DataFrame:
 
     Columns: msg_offset, entry, symbol, timestamp, window, avg_price, std_price.
     """
-    return nested_stat_messages(messages).select(
-        "msg_offset", "symbol", "timestamp", F.inline("entries")
-    ).select("msg_offset", "entry", "symbol", "timestamp", "window", "avg_price", "std_price")
+    nested = nested_stat_messages(messages)
+    kept = _kept(nested)
+    return nested.select(
+        *kept, "symbol", "timestamp", F.inline("entries")
+    ).select(*kept, "entry", "symbol", "timestamp", "window", "avg_price", "std_price")
 
 
 def latest_stats(decoded: DataFrame) -> DataFrame:

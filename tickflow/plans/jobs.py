@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.operators import ingest, messages, scores, stats, store, ticks
+from tickflow.operators import corrections, ingest, lateness, messages, scores, stats, store, ticks
 from tickflow.session import new_folder
 from tickflow.sources import topics
 from tickflow.sources.tables import read_table
@@ -74,6 +74,29 @@ def ingest_quotes_job(spark: SparkSession, folder: str) -> DataFrame:
     return out.ticks(spark)
 
 
+# ------------------------------------------------------------------ corrections
+
+def correct_late_windows(spark: SparkSession, payloads: DataFrame, out: str) -> DataFrame:
+    """Recompute the windows whose live statistics missed late ticks; returns them with the live values.
+
+    Writes the ticks with their arrival times, the corrections, and the
+    corrected statistics as messages of the statistics topic, where the
+    latest message of a window wins.
+    """
+    arrivals, corrected = os.path.join(out, "arrivals"), os.path.join(out, "corrections")
+    accepted = ingest.classify_payloads(payloads).where("reason is null")
+    accepted.select("symbol", "price", "event_time", F.col("received_at").alias("ingested_at")).write.mode("overwrite").parquet(arrivals)
+    corrections.late_corrections(lateness.with_arrival_watermark(spark.read.parquet(arrivals))).write.mode("overwrite").parquet(corrected)
+    windows = spark.read.parquet(corrected)
+    topics.publish(messages.encode_stats(stats.nest_stats(windows)), os.path.join(out, "topics", "stats"))
+    return windows
+
+
+def late_correction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected statistics of every window of the landed payloads that holds a late tick."""
+    return correct_late_windows(spark, read_table(spark, folder, "tick_payloads"), run_folder(spark, "late-corrections"))
+
+
 # ------------------------------------------------------------------ topics
 
 def tick_topic_round_trip(spark: SparkSession, folder: str) -> DataFrame:

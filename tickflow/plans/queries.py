@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import ingest, lateness, messages, moves, scores, stats, store, ticks
+from tickflow.operators import (alerts, candles, health, ingest, lateness, lookalikes, messages, moves, scores, stats,
+                                store, study, ticks)
 from tickflow.plans import jobs
 from tickflow.sources import topics
 from tickflow.sources.tables import read_table
@@ -69,6 +70,31 @@ def zscore_previous_nested(spark: SparkSession, folder: str) -> DataFrame:
     return scores.nest_zscores(zscore_previous(spark, folder))
 
 
+def zscore_alerts(spark: SparkSession, folder: str, threshold: float = alerts.DEFAULT_THRESHOLD) -> DataFrame:
+    """Unbroken runs of ticks at least ``threshold`` deviations from the preceding window's mean."""
+    return alerts.zscore_alerts(zscore_previous(spark, folder), threshold)
+
+
+def zscore_move_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window label and score band: ticks, and how many next traded higher or lower first."""
+    return study.zscore_move_study(counted(spark, folder))
+
+
+def price_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Open, high, low and close price per symbol over the six window lengths."""
+    return candles.price_candles(counted(spark, folder))
+
+
+def feed_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol: copies, missing fields, delivery delay and longest silence."""
+    return health.feed_health(read_table(spark, folder, "ticks"))
+
+
+def symbol_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbols that differ from a much busier one by one replaced letter or a repeated part."""
+    return lookalikes.symbol_lookalikes(read_table(spark, folder, "ticks"))
+
+
 def time_to_move(spark: SparkSession, folder: str) -> DataFrame:
     """Whole seconds until each tick's symbol next trades higher and lower, within 20 s."""
     return moves.time_to_move(read_table(spark, folder, "ticks"))
