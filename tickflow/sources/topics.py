@@ -9,7 +9,7 @@ broker uses the same DataFrames with ``format("kafka")``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,12 @@ def from_broker(records: DataFrame) -> DataFrame:
                           F.col("value").cast("string").alias("value"))
 
 
+def broker_position(msg_offset: Column) -> tuple[Column, Column]:
+    """Partition and offset of a record in the broker, from its ``msg_offset``."""
+    return (F.shiftright(msg_offset, OFFSET_BITS).cast("int").alias("partition"),
+            msg_offset.bitwiseAND((1 << OFFSET_BITS) - 1).alias("offset"))
+
+
 def publish(messages: DataFrame, folder: str) -> None:
     """Append messages to a topic folder."""
     messages.write.mode("append").parquet(folder)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.operators import ingest, messages, moves, stats, store
-from tickflow.sources.topics import print_messages
+from tickflow.sources.topics import broker_position, from_broker, print_messages
 from tickflow.streaming import transforms
 from tickflow.streaming.transforms import DEFAULT_DELAY
 
@@ -102,6 +102,28 @@ def start_ingest(payloads: DataFrame, out: str, checkpoint: str, trigger: dict |
     return _writer(classified, checkpoint, trigger).format("parquet").partitionBy("outcome").start(out)
 
 
+def start_sql(ticks: DataFrame, out: str, checkpoint: str, text: str = transforms.NEXT_MOVES_SQL,
+              trigger: dict | None = None, delay: str = DEFAULT_DELAY) -> StreamingQuery:
+    """Run SQL text over the tick stream, which it reads as the view ``prices``, into a Parquet table.
+
+    The statement runs in append mode: groups must include ``event_time`` or
+    a window over it, and joins must bound it. By default it finds when each
+    price is next exceeded and undercut.
+    """
+    transforms.register_prices(ticks, delay=delay)
+    return _writer(ticks.sparkSession.sql(text), checkpoint, trigger).format("parquet").start(out)
+
+
+def start_broker_ingest(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Validate binary broker records into ticks and a quarantine, see :func:`read_broker_ticks`.
+
+    A broker may deliver a record again at any time. No state is kept to
+    recognise it: every delivery is appended, and readers take one row for
+    each partition and offset.
+    """
+    return start_ingest(from_broker(records).withColumnRenamed("ingested_at", "received_at"), out, checkpoint, trigger)
+
+
 def start_archive(zscore_messages: DataFrame, archive: str, checkpoint: str,
                   trigger: dict | None = None, keep: tuple[str, ...] = ()) -> StreamingQuery:
     """Archive every message unparsed (msg_offset, value and any ``keep`` columns)."""
@@ -147,21 +169,48 @@ def _time(text):
     return F.to_timestamp(text, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
+INGESTED_SCHEMA = ("msg_offset long, value string, symbol string, price double, event_time timestamp, "
+                   "time_source string, reason string, outcome string")
+
+
+WINDOW_STATS_SCHEMA = "symbol string, window string, timestamp timestamp, avg_price double, std_price double"
+ZSCORES_SCHEMA = ("msg_offset long, symbol string, timestamp timestamp, window string, window_end timestamp, "
+                  "zscore_price double")
+MOVES_SCHEMA = "symbol string, timestamp timestamp, price double, higher_window double, lower_window double"
+NEXT_MOVES_SCHEMA = ("symbol string, timestamp timestamp, original_price double, higher_time timestamp, "
+                     "lower_time timestamp")
+
+
+def _broker_records(spark, out: str, outcome: str) -> DataFrame:
+    written = spark.read.schema(INGESTED_SCHEMA).parquet(out).where(F.col("outcome") == outcome)
+    return written.dropDuplicates(["msg_offset"]).select(*broker_position(F.col("msg_offset")), "*")
+
+
+def read_broker_ticks(spark, out: str) -> DataFrame:
+    """Ticks of a broker ingest, one for each record: partition, offset, symbol, price, event_time."""
+    return _broker_records(spark, out, "accepted").select("partition", "offset", "symbol", "price", "event_time")
+
+
+def read_broker_quarantine(spark, out: str) -> DataFrame:
+    """Rejected records of a broker ingest, each once: partition, offset, value, reason."""
+    return _broker_records(spark, out, "rejected").select("partition", "offset", "value", "reason")
+
+
 def read_stats_messages(spark, topic: str) -> DataFrame:
     """Published statistics messages decoded: symbol, timestamp, stats."""
-    parsed = spark.read.parquet(topic).select(F.from_json("value", STATS_MESSAGE_SCHEMA).alias("m"))
+    parsed = spark.read.schema("value string").parquet(topic).select(F.from_json("value", STATS_MESSAGE_SCHEMA).alias("m"))
     return parsed.select("m.symbol", _time(F.col("m.timestamp")).alias("timestamp"), "m.stats")
 
 
 def read_zscore_messages(spark, topic: str) -> DataFrame:
     """Published z-score messages decoded: symbol, timestamp, zscores."""
-    parsed = spark.read.parquet(topic).select(F.from_json("value", ZSCORE_MESSAGE_SCHEMA).alias("m"))
+    parsed = spark.read.schema("value string").parquet(topic).select(F.from_json("value", ZSCORE_MESSAGE_SCHEMA).alias("m"))
     return parsed.select("m.symbol", _time(F.col("m.timestamp")).alias("timestamp"), "m.zscores")
 
 
 def read_feeds(spark, feeds: str) -> DataFrame:
     """Both published feeds decoded: feed, symbol, timestamp, price, wait."""
-    parsed = spark.read.parquet(feeds).select("feed", F.from_json("value", FEED_MESSAGE_SCHEMA).alias("m"))
+    parsed = spark.read.schema("feed string, value string").parquet(feeds).select("feed", F.from_json("value", FEED_MESSAGE_SCHEMA).alias("m"))
     return parsed.select(
         "feed", "m.symbol", _time(F.col("m.timestamp")).alias("timestamp"), "m.price",
         F.when(F.col("feed") == "higher", F.col("m.higher_window")).otherwise(F.col("m.lower_window")).alias("wait"),
