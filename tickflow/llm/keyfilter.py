@@ -1,8 +1,8 @@
-"""A bitmap of 64-bit keys of fixed size, to tell in a scan which rows can find a partner.
+"""A bitmap of 64-bit keys of bounded size, to tell in a scan which rows can find a partner.
 
-The bitmap has the same 16 MB whatever the number of keys, so it may be sent
-to every executor. It has no false negatives; a false positive only costs a
-row that the following join drops.
+The bitmap has 64 bits or more for each key, but never over 16 MB, so it may
+be sent to every executor. It has no false negatives; a false positive only
+costs a row that the following join drops.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 BITS = 27
 BUCKET_BYTES = 4096
+BITS_PER_KEY = 64
 
 
 def key_filter(keys: DataFrame, column: str) -> Broadcast:
@@ -31,12 +32,20 @@ def key_filter(keys: DataFrame, column: str) -> Broadcast:
     for row in rows:
         start = (row.bucket - 1) * BUCKET_BYTES
         bitmap[start:start + BUCKET_BYTES] = np.frombuffer(row.bits, np.uint8)
-    return keys.sparkSession.sparkContext.broadcast(bitmap)
+    return keys.sparkSession.sparkContext.broadcast(folded(bitmap))
+
+
+def folded(bitmap: np.ndarray) -> np.ndarray:
+    """The bitmap with each eight neighbouring bits as one, again and again while it stays sparse."""
+    while len(bitmap) > 8 and int(np.bitwise_count(bitmap).sum()) * BITS_PER_KEY <= len(bitmap):
+        bitmap = np.packbits(bitmap != 0, bitorder="little")
+    return bitmap
 
 
 def may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each unsigned 64-bit key may be among those of the filter."""
-    place = keys >> np.uint64(64 - BITS)
+    bits = len(bitmap).bit_length() + 2
+    place = keys >> np.uint64(64 - bits)
     return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 

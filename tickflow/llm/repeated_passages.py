@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +23,9 @@ PARAGRAPH_WORDS = 32
 EDGE_WORDS = PASSAGE_WORDS - PARAGRAPH_WORDS     # a passage reaches no further beyond its outermost paragraphs
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 14, 4        # 99.9% of the pairs at the similarity share a band
+BANDS, ROWS = 8, 2         # 99.97% of the pairs at the similarity share a band
 BLOCK = 256                # paragraphs whose least shingles are taken at once
+YIELD = 20_000             # paragraphs that a task hands on at once: bounds memory, not results
 FREQUENT = (4, 16, 64, 256)      # numbers of paragraphs with a shingle at which it counts as more frequent
 SEEDS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)).astype(np.uint32)[:, None, None]
 HALF = np.uint64(32)       # half of a hash tells the shingles of two paragraphs apart
@@ -64,9 +67,54 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _keys(texts: pd.Series) -> pd.Series:
-    return pd.Series([np.unique(paragraphs(t)[1]).view(np.int64) for t in texts], dtype=object)
+PARAGRAPH = T.StructType([
+    T.StructField("first_word", T.IntegerType()), T.StructField("node", T.LongType()), T.StructField("buckets", T.ArrayType(T.LongType())),
+    *(T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("shingles", "before", "after"))])
+
+
+def _paragraph_hashes(shingles: np.ndarray) -> np.ndarray:
+    """One hash for the shingles of each paragraph, in their order."""
+    out = np.full(len(shingles), PARAGRAPH_WORDS, np.uint64)
+    for column in shingles.T:
+        out = out * ODD + column
+    return mix(out)
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """The rows of some matrices as Arrow lists."""
+    flat = np.concatenate(rows)
+    return pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * flat.shape[1], flat.ravel())
+
+
+def _text_batches(batches: Iterator[pa.RecordBatch], describe: Callable) -> Iterator[pa.RecordBatch]:
+    """Rows that ``describe`` finds in each text, in batches of about 20,000, after the text's other columns.
+
+    ``describe`` takes a text and its ``doc`` and returns a dictionary of
+    matrices and vectors with a row for each result.
+    """
+    for batch in batches:
+        others = [c for c in batch.schema.names if c != "text"]
+        texts, docs = batch.column("text"), batch.column("doc").to_numpy()
+        found, owner, held = [], [], 0
+        for i in range(len(texts)):
+            rows = describe(texts[i].as_py(), docs[i])
+            count = len(next(iter(rows.values())))
+            if count:
+                found.append(rows)
+                owner.append(np.full(count, i))
+                held += count
+            if held and (held >= YIELD or i + 1 == len(texts)):
+                taken = pa.array(np.concatenate(owner))
+                columns = [batch.column(c).take(taken) for c in others]
+                for name in found[0]:
+                    parts = [rows[name] for rows in found]
+                    columns.append(_lists(parts) if parts[0].ndim > 1 else pa.array(np.concatenate(parts)))
+                yield pa.RecordBatch.from_arrays(columns, [*others, *found[0]])
+                found, owner, held = [], [], 0
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _text_batches(batches, lambda text, doc: {"bucket": np.unique(paragraphs(text)[1]).view(np.int64)})
 
 
 def rarest(counts: DataFrame, shingles: Column) -> Column:
@@ -93,9 +141,11 @@ def rarest(counts: DataFrame, shingles: Column) -> Column:
 
 @F.pandas_udf(T.IntegerType())
 def _equal_words(words: pd.Series, others: pd.Series) -> pd.Series:
-    """How many words two lists have in common before the first difference."""
-    return pd.Series([next((i for i, (a, b) in enumerate(zip(x, y)) if a != b), min(len(x), len(y)))
-                      for x, y in zip(words, others)], dtype="int32")
+    """How many of 19 words two lists have in common before the first difference."""
+    if not len(words):
+        return pd.Series([], dtype="int32")
+    differ = np.vstack(words.to_list()) != np.vstack(others.to_list())
+    return pd.Series(np.where(differ.any(axis=1), differ.argmax(axis=1), EDGE_WORDS).astype("int32"))
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -118,31 +168,32 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     only edited ones have to be compared. Of the paragraphs that collide in a
     band, those are compared that share one of their rarest shingles.
     """
+    return _pieces(docs, id_column, text_column).drop("doc")
+
+
+def _pieces(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The rows of :func:`repeated_passages` and ``doc``, a hash of the document's id and text."""
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     texts = texts.withColumn("doc", F.xxhash64("doc_id", "text"))
-    keyed = texts.select("doc", F.explode(_keys("text")).alias("bucket"))
+    keyed = texts.select("doc", "text").mapInArrow(_keys, "doc long, bucket long")
     shared = keyed.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
     wanted = key_filter(shared.where("low < high"), "bucket")
 
-    @F.pandas_udf("array<struct<first_word: int, node: long, buckets: array<long>, shingles: array<int>, "
-                  "before: array<long>, after: array<long>>>")
-    def candidates(column: pd.Series) -> pd.Series:
-        out = []
-        for text in column:
-            starts, keys, shingles, hashes = paragraphs(text)
-            passes = may_hold(wanted.value, keys)
-            words = hashes.view(np.int64)
-            out.append([
-                {"first_word": int(starts[i]), "node": int(window_hashes(shingles[i], shingles.shape[1]).view(np.int64)[0]),
-                 "buckets": keys[i][passes[i]].view(np.int64), "shingles": (numbered(shingles[i]) >> HALF).astype(np.uint32).view(np.int32),
-                 "before": words[max(0, starts[i] - EDGE_WORDS):starts[i]][::-1],
-                 "after": words[starts[i] + PARAGRAPH_WORDS:starts[i] + PASSAGE_WORDS]}
-                for i in np.flatnonzero(passes.any(axis=1))])
-        return pd.Series(out, dtype=object)
-
-    found = saved(
-        texts.select("doc_id", "doc", F.explode(candidates("text")).alias("paragraph"))
-        .select("doc_id", "doc", "paragraph.*"), "paragraphs")
+    def candidates(text: str | None, doc: int) -> dict[str, np.ndarray]:
+        """The paragraphs that share a band, with the words on both sides; beyond the text's ends, words that equal no other's."""
+        starts, keys, shingles, hashes = paragraphs(text)
+        keys = np.where(may_hold(wanted.value, keys), keys, np.uint64(0)).view(np.int64)
+        at = keys.any(axis=1)
+        starts, shingles = starts[at], shingles[at]
+        words = np.pad((hashes >> HALF).astype(np.uint32).view(np.int32), EDGE_WORDS, constant_values=np.int64(doc).astype(np.int32))
+        around = np.arange(EDGE_WORDS)
+        return {"first_word": starts.astype(np.int32), "node": _paragraph_hashes(shingles).view(np.int64), "buckets": keys[at],
+                "shingles": (numbered(shingles) >> HALF).astype(np.uint32).view(np.int32),
+                "before": words[starts[:, None] + EDGE_WORDS - 1 - around], "after": words[starts[:, None] + PASSAGE_WORDS + around]}
+
+    schema = T.StructType([*texts.select("doc_id", "doc").schema.fields, *PARAGRAPH.fields])
+    found = saved(texts.select("doc_id", "doc", "text").mapInArrow(lambda b: _text_batches(b, candidates), schema).withColumn(
+        "buckets", F.array_remove("buckets", 0)), "paragraphs")
     different = saved(found.select("node", "buckets", "shingles").dropDuplicates(["node"]), "different")
     members = different.select(F.explode("buckets").alias("bucket"), "node")
     mixed = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
@@ -160,29 +211,29 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     counts = saved(element_counts(sets, "shingles"), "counts")
     rare = sets.select("node", rarest(counts, F.col("shingles")).alias("buckets"))
     classes = linked_classes(rare.join(with_shared(sets, "shingles", counts), "node"), similar, SIMILARITY)
-    placed = saved(found.select("node", "doc_id", "doc", "first_word", "before", "after").join(classes, "node", "left")
-                   .withColumn("class_id", F.coalesce("class_id", "node")).distinct(), "placed")
-    place = F.struct("doc_id", "doc", "first_word", "before", "after")
+    own = ["doc_id", "doc", "first_word", "before", "after"]
+    placed = found.select("node", *own).join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+    place = F.struct(*own)
     firsts = saved(placed.groupBy("class_id", "node").agg(
         F.min(place).alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high")), "firsts")
     originals = firsts.groupBy("class_id").agg(
         F.min("first").alias("original"), F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
     models = firsts.select("class_id", "node", "first").join(originals.select("class_id", "original"), "class_id")
-    model = F.when(place.eqNullSafe(F.col("first")), F.col("original")).otherwise(F.col("first"))
+    is_first = (F.col("doc") == F.col("first.doc")) & (F.col("first_word") == F.col("first.first_word"))
     # Paragraphs a few words apart are similar too, so the kept one does not remove those that overlap it.
     kept = (F.col("doc") == F.col("original.doc")) & (F.col("first_word") < F.col("original.first_word") + PARAGRAPH_WORDS)
     pieces = saved(
-        placed.join(models.drop("class_id"), "node").withColumn("model", model).select(
+        found.select("node", *own).join(models, "node").withColumn("model", F.when(is_first, F.col("original")).otherwise(F.col("first"))).select(
             "doc_id", "doc", "first_word", "class_id", kept.alias("kept"),
             F.col("model.doc").alias("model_doc"), F.col("model.first_word").alias("model_word"),
-            _equal_words("before", "model.before").alias("left"), _equal_words("after", "model.after").alias("right")),
+            _equal_words("before", "model.before").alias("left"), _equal_words("after", "model.after").alias("right")).distinct(),
         "pieces")
     # A kept piece reaches as far as any copy that was compared with it.
     widest = pieces.where("not kept").groupBy(F.col("model_doc").alias("doc"), F.col("model_word").alias("first_word")).agg(
         F.max("left").alias("left"), F.max("right").alias("right"))
     kept = pieces.where("kept").drop("left", "right").join(widest, ["doc", "first_word"], "left").fillna(0, ["left", "right"])
     return pieces.where("not kept").unionByName(kept).select(
-        "doc_id", (F.col("first_word") - F.col("left")).alias("first_word"),
+        "doc_id", "doc", (F.col("first_word") - F.col("left")).alias("first_word"),
         (F.col("left") + PARAGRAPH_WORDS + F.col("right")).alias("n_words"), "class_id", "kept")
 
 
@@ -205,13 +256,13 @@ def cut_words(text: str, starts, size: int) -> str:
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with each repeated passage cut out of all documents but the one that keeps it.
 
+    Rows that share an id but not the text are documents of their own.
     Columns and their order stay. Documents of which only white space is left
     are dropped; those that had none to begin with stay.
     """
-    cuts = repeated_passages(docs, id_column, text_column).where("not kept").groupBy(
-        F.xxhash64("doc_id").alias("mark_key")).agg(
+    cuts = _pieces(docs, id_column, text_column).where("not kept").groupBy(F.col("doc").alias("mark_key")).agg(
         F.array_distinct(F.flatten(F.collect_list(F.expr("sequence(first_word, first_word + n_words - 1)")))).alias("mark_words"))
-    uncut, cut = split_rows(docs, F.xxhash64(id_column), saved(cuts, "cuts"))
+    uncut, cut = split_rows(docs, F.xxhash64(id_column, text_column), saved(cuts, "cuts"))
     left = F.when(F.col("mark_words").isNull(), F.col(text_column)).otherwise(_without(text_column, "mark_words"))
     has_words = F.col("mark_words").isNull() | F.col(text_column).rlike(r"[^\x20\x09-\x0D]")
     return uncut.union(cut.withColumn(text_column, left).where(has_words).select(*docs.columns))
