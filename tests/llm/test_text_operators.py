@@ -103,6 +103,25 @@ def test_benchmark_questions_with_other_values(spark, documents):
     assert kept.count() == len(rows) - 2 and kept.columns == documents([]).columns
 
 
+def test_edited_questions_are_found(spark, documents, data_dir):
+    questions = {r.item_id: r.text for r in spark.read.parquet(os.path.join(data_dir, "sf0.1", "benchmark.parquet")).collect() if r.text}
+    short = {-1: "What is the capital of France?", -2: "Name three primes."}
+    rng, rows = random.Random(3), []
+    for item, text in questions.items():
+        for changed in (1, 2):
+            words = text.split()
+            for place in rng.sample(range(len(words)), changed):
+                words[place] = "zebra"
+            rows.append((4 * item + changed, "Some words before. " + " ".join(words) + " and after."))
+        rows.append((4 * item + 3, "Some words before. " + text.upper()))
+    rows += [(-1, "They asked: what is the capital of france? Nobody knew."), (-2, "Now name three primes!"), (-3, "What is the capital of Spain?")]
+    benchmark = spark.createDataFrame([*questions.items(), *short.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(documents(rows), benchmark).collect()}
+    for kind, least in ((1, 0.98), (2, 0.95), (3, 1.0)):
+        assert sum((4 * i + kind, i) in found for i in questions) >= least * len(questions)
+    assert {f for f in found if f[1] < 0} == {(-1, -1), (-2, -2)}
+
+
 def test_budgets_are_met_exactly_where_possible():
     rng = np.random.default_rng(0)
     for _ in range(60):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.llm.keyfilter import key_filter, may_hold, split_rows
+from tickflow.llm.keyfilter import key_filter, keys_in_filter, may_hold, split_rows
 from tickflow.llm.linking import element_counts, linked_classes, with_shared
 from tickflow.llm.storage import saved
 from tickflow.llm.words import GOLDEN, ODD, mix, numbered, raw_bytes, sliding_min, window_hashes, word_hashes
@@ -69,7 +69,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 PARAGRAPH = T.StructType([
     T.StructField("first_word", T.IntegerType()), T.StructField("node", T.LongType()), T.StructField("buckets", T.ArrayType(T.LongType())),
-    *(T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("shingles", "before", "after"))])
+    T.StructField("shingles", T.ArrayType(T.IntegerType())), T.StructField("before", T.BinaryType()), T.StructField("after", T.BinaryType())])
 
 
 def _paragraph_hashes(shingles: np.ndarray) -> np.ndarray:
@@ -80,10 +80,15 @@ def _paragraph_hashes(shingles: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
-def _lists(rows: list[np.ndarray]) -> pa.ListArray:
-    """The rows of some matrices as Arrow lists."""
-    flat = np.concatenate(rows)
-    return pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * flat.shape[1], flat.ravel())
+def _column(parts: list[np.ndarray]) -> pa.Array:
+    """Vectors as values, matrices as a list for each row and matrices of 16-bit numbers as the bytes of each row."""
+    flat = np.concatenate(parts)
+    if flat.ndim == 1:
+        return pa.array(flat)
+    ends = np.arange(len(flat) + 1, dtype=np.int32) * flat.shape[1]
+    if flat.dtype != np.uint16:
+        return pa.ListArray.from_arrays(ends, flat.ravel())
+    return pa.Array.from_buffers(pa.binary(), len(flat), [None, pa.py_buffer(ends * 2), pa.py_buffer(np.ascontiguousarray(flat))])
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch], describe: Callable) -> Iterator[pa.RecordBatch]:
@@ -106,9 +111,7 @@ def _text_batches(batches: Iterator[pa.RecordBatch], describe: Callable) -> Iter
             if held and (held >= YIELD or i + 1 == len(texts)):
                 taken = pa.array(np.concatenate(owner))
                 columns = [batch.column(c).take(taken) for c in others]
-                for name in found[0]:
-                    parts = [rows[name] for rows in found]
-                    columns.append(_lists(parts) if parts[0].ndim > 1 else pa.array(np.concatenate(parts)))
+                columns += [_column([rows[name] for rows in found]) for name in found[0]]
                 yield pa.RecordBatch.from_arrays(columns, [*others, *found[0]])
                 found, owner, held = [], [], 0
 
@@ -141,10 +144,9 @@ def rarest(counts: DataFrame, shingles: Column) -> Column:
 
 @F.pandas_udf(T.IntegerType())
 def _equal_words(words: pd.Series, others: pd.Series) -> pd.Series:
-    """How many of 19 words two lists have in common before the first difference."""
-    if not len(words):
-        return pd.Series([], dtype="int32")
-    differ = np.vstack(words.to_list()) != np.vstack(others.to_list())
+    """How many of 19 words, given as 16 bits each, are equal before the first difference."""
+    first, second = (np.frombuffer(b"".join(w), np.uint16).reshape(-1, EDGE_WORDS) for w in (words, others))
+    differ = first != second
     return pd.Series(np.where(differ.any(axis=1), differ.argmax(axis=1), EDGE_WORDS).astype("int32"))
 
 
@@ -180,12 +182,12 @@ def _pieces(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     wanted = key_filter(shared.where("low < high"), "bucket")
 
     def candidates(text: str | None, doc: int) -> dict[str, np.ndarray]:
-        """The paragraphs that share a band, with the words on both sides; beyond the text's ends, words that equal no other's."""
+        """The paragraphs that share a band, and 16 bits of each word on both sides; the text's ends are marked by its own ``doc``."""
         starts, keys, shingles, hashes = paragraphs(text)
         keys = np.where(may_hold(wanted.value, keys), keys, np.uint64(0)).view(np.int64)
         at = keys.any(axis=1)
         starts, shingles = starts[at], shingles[at]
-        words = np.pad((hashes >> HALF).astype(np.uint32).view(np.int32), EDGE_WORDS, constant_values=np.int64(doc).astype(np.int32))
+        words = np.pad((hashes >> HALF).astype(np.uint16), EDGE_WORDS, constant_values=int(doc) & 0xFFFF)
         around = np.arange(EDGE_WORDS)
         return {"first_word": starts.astype(np.int32), "node": _paragraph_hashes(shingles).view(np.int64), "buckets": keys[at],
                 "shingles": (numbered(shingles) >> HALF).astype(np.uint32).view(np.int32),
@@ -194,11 +196,11 @@ def _pieces(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     schema = T.StructType([*texts.select("doc_id", "doc").schema.fields, *PARAGRAPH.fields])
     found = saved(texts.select("doc_id", "doc", "text").mapInArrow(lambda b: _text_batches(b, candidates), schema).withColumn(
         "buckets", F.array_remove("buckets", 0)), "paragraphs")
-    different = saved(found.select("node", "buckets", "shingles").dropDuplicates(["node"]), "different")
-    members = different.select(F.explode("buckets").alias("bucket"), "node")
+    # Equal paragraphs need no comparison, so shingles matter only where a band holds different ones.
+    members = found.select(F.explode("buckets").alias("bucket"), "node")
     mixed = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    colliding = members.join(mixed.select("bucket"), "bucket", "left_semi").select("node").distinct()
-    sets = saved(different.select("node", "shingles").join(colliding, "node", "left_semi"), "shingles")
+    in_mixed = F.size(keys_in_filter(key_filter(mixed, "bucket"), F.col("buckets"))) > 0
+    sets = saved(found.where(in_mixed).select("node", "shingles").dropDuplicates(["node"]), "shingles")
 
     def similar(pairs: DataFrame) -> DataFrame:
         both = (
@@ -211,23 +213,29 @@ def _pieces(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     counts = saved(element_counts(sets, "shingles"), "counts")
     rare = sets.select("node", rarest(counts, F.col("shingles")).alias("buckets"))
     classes = linked_classes(rare.join(with_shared(sets, "shingles", counts), "node"), similar, SIMILARITY)
-    own = ["doc_id", "doc", "first_word", "before", "after"]
-    placed = found.select("node", *own).join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
-    place = F.struct(*own)
-    firsts = saved(placed.groupBy("class_id", "node").agg(
-        F.min(place).alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high")), "firsts")
+    place = F.struct("doc_id", "doc", "first_word", "before", "after")
+    firsts = found.groupBy("node").agg(F.min(place).alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high"))
+    firsts = saved(firsts.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node")), "firsts")
     originals = firsts.groupBy("class_id").agg(
-        F.min("first").alias("original"), F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-    models = firsts.select("class_id", "node", "first").join(originals.select("class_id", "original"), "class_id")
+        F.min("first").alias("original"), F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").drop("low", "high")
+
+    def compared(rows: DataFrame, model: str) -> DataFrame:
+        """Pieces from paragraphs with a ``model``, the one whose surroundings tell how far the passage reaches."""
+        return rows.select(
+            "doc_id", "doc", "first_word", "class_id", "kept_doc", "kept_word",
+            F.col(f"{model}.doc").alias("model_doc"), F.col(f"{model}.first_word").alias("model_word"),
+            _equal_words("before", f"{model}.before").alias("left"), _equal_words("after", f"{model}.after").alias("right"))
+
+    keeps = [F.col("original.doc").alias("kept_doc"), F.col("original.first_word").alias("kept_word")]
+    heads = firsts.join(originals, "class_id")
+    models = saved(heads.select("node", "class_id", "first", *keeps), "models")
     is_first = (F.col("doc") == F.col("first.doc")) & (F.col("first_word") == F.col("first.first_word"))
+    copies = found.select("node", "doc_id", "doc", "first_word", "before", "after").join(models, "node").where(~is_first)
     # Paragraphs a few words apart are similar too, so the kept one does not remove those that overlap it.
-    kept = (F.col("doc") == F.col("original.doc")) & (F.col("first_word") < F.col("original.first_word") + PARAGRAPH_WORDS)
+    kept = (F.col("doc") == F.col("kept_doc")) & (F.col("first_word") < F.col("kept_word") + PARAGRAPH_WORDS)
     pieces = saved(
-        found.select("node", *own).join(models, "node").withColumn("model", F.when(is_first, F.col("original")).otherwise(F.col("first"))).select(
-            "doc_id", "doc", "first_word", "class_id", kept.alias("kept"),
-            F.col("model.doc").alias("model_doc"), F.col("model.first_word").alias("model_word"),
-            _equal_words("before", "model.before").alias("left"), _equal_words("after", "model.after").alias("right")).distinct(),
-        "pieces")
+        compared(heads.select("first.*", "class_id", "original", *keeps), "original").union(compared(copies, "first"))
+        .withColumn("kept", kept).drop("kept_doc", "kept_word").distinct(), "pieces")
     # A kept piece reaches as far as any copy that was compared with it.
     widest = pieces.where("not kept").groupBy(F.col("model_doc").alias("doc"), F.col("model_word").alias("first_word")).agg(
         F.max("left").alias("left"), F.max("right").alias("right"))
