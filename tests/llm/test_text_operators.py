@@ -81,6 +81,20 @@ def test_license_notices(documents):
     assert next((r.first_word, r.n_words, r.coverage) for r in out if r.license == "MIT") == (2, 5, 1.0)
 
 
+def test_each_notice_gives_its_own_license(documents):
+    gnu = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the "
+           "Free Software Foundation; either version {2} of the License, or (at your option) any later version. This {0} is "
+           "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY")
+    expected = [
+        ("GPL-2.0", gnu.format("program", "General Public License", "2")), ("LGPL-2.1", gnu.format("library", "Lesser General Public License", "2.1")),
+        ("GPL-3.0", gnu.format("program", "General Public License", "3")), ("AGPL-3.0", gnu.format("program", "Affero General Public License", "3")),
+        *((name, "Copyright (c) 2020 A. Author. " + text + " and more.") for name, texts in licenses.NOTICES.items() for text in texts)]
+    out = {}
+    for r in licenses.license_notices(documents([(i, text) for i, (_, text) in enumerate(expected)])).collect():
+        out.setdefault(r.doc_id, []).append(r.license)
+    assert out == {i: [name] for i, (name, _) in enumerate(expected)}
+
+
 def test_alignment_is_a_common_subsequence():
     rng = random.Random(4)
     for _ in range(200):
