@@ -22,6 +22,7 @@ COVERAGE = 0.5             # windows of a question that a leaking document holds
 BLOCK_WORDS = 4            # questions are cut into blocks of so many words to find edited copies
 SHORT_WORDS = 8            # shorter questions are one block
 MATCHING = 0.6             # words of a question that an edited copy keeps in order
+BITS_PER_WINDOW = 1 << 16  # of the bitmaps that every window of every document meets
 KNOWN_WORDS = 300_000
 NUMBER = re.compile(rb"[+-]?[0-9]+(?:[.,:/][0-9]+)*")
 UNITS = frozenset(
@@ -163,7 +164,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
         .select("item_id", "item_windows", F.col("w.start").alias("item_start"), "w.window", F.col("w.slots").alias("item_slots"))
     )
     blocks = questions.select("item_id", "words", F.explode("blocks").alias("block")).distinct()
-    known, known_blocks = key_filter(items, "window"), key_filter(blocks, "block")
+    known, known_blocks = (key_filter(*keys, BITS_PER_WINDOW) for keys in ((items, "window"), (blocks, "block")))
     lengths = [r.n for r in questions.select(F.size("words").alias("n")).where("n > 0").distinct().collect()]
     sizes = sorted({BLOCK_WORDS if n >= SHORT_WORDS else n for n in lengths})
     around = max(lengths, default=0)

@@ -1,7 +1,7 @@
 """A bitmap of 64-bit keys of bounded size, to tell in a scan which rows can find a partner.
 
-The bitmap has 64 bits or more for each key, but never over 16 MB, so it may
-be sent to every executor. It has no false negatives; a false positive only
+The bitmap has 1,024 bits or more for each key, but never over 16 MB, so it
+may be sent to every executor. It has no false negatives; a false positive only
 costs a row that the following join drops.
 """
 
@@ -16,11 +16,14 @@ from pyspark.sql import types as T
 
 BITS = 27
 BUCKET_BYTES = 4096
-BITS_PER_KEY = 64
+BITS_PER_KEY = 1 << 10
 
 
-def key_filter(keys: DataFrame, column: str) -> Broadcast:
-    """Broadcast the bitmap of ``column``; null keys are left out."""
+def key_filter(keys: DataFrame, column: str, bits_per_key: int = BITS_PER_KEY) -> Broadcast:
+    """Broadcast the bitmap of ``column``; null keys are left out.
+
+    More ``bits_per_key`` pay off where each row tests many keys, such as all windows of a text.
+    """
     place = F.shiftrightunsigned(F.col(column), 64 - BITS) + 1
     rows = (
         keys.where(F.col(column).isNotNull())
@@ -32,12 +35,12 @@ def key_filter(keys: DataFrame, column: str) -> Broadcast:
     for row in rows:
         start = (row.bucket - 1) * BUCKET_BYTES
         bitmap[start:start + BUCKET_BYTES] = np.frombuffer(row.bits, np.uint8)
-    return keys.sparkSession.sparkContext.broadcast(folded(bitmap))
+    return keys.sparkSession.sparkContext.broadcast(folded(bitmap, bits_per_key))
 
 
-def folded(bitmap: np.ndarray) -> np.ndarray:
+def folded(bitmap: np.ndarray, bits_per_key: int) -> np.ndarray:
     """The bitmap with each eight neighbouring bits as one, again and again while it stays sparse."""
-    while len(bitmap) > 8 and int(np.bitwise_count(bitmap).sum()) * BITS_PER_KEY <= len(bitmap):
+    while len(bitmap) > 8 and int(np.bitwise_count(bitmap).sum()) * bits_per_key <= len(bitmap):
         bitmap = np.packbits(bitmap != 0, bitorder="little")
     return bitmap
 
