@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickflow.llm.keyfilter import key_filter, keys_in_filter
 from tickflow.llm.storage import saved
 
-FAN_OUT = 8
+FAN_OUT = 32
 FIRST_BUCKETS = 4
 
 
@@ -54,7 +54,7 @@ def linked_classes(nodes: DataFrame, verify: Callable[[DataFrame], DataFrame], s
     In each round a few leaders of every bucket are compared with all its
     other members. Leaders have then met everybody and leave the bucket, and
     a bucket whose members have all joined one class is finished. Only
-    buckets that still hold several classes go on, with 8 times as many
+    buckets that still hold several classes go on, with 32 times as many
     leaders. Nodes with the fewest elements of their own lead first: the
     original of a group of edited copies has none. A first round over a few
     buckets of each node unites most of a large group, so the others have
@@ -82,42 +82,49 @@ def linked_classes(nodes: DataFrame, verify: Callable[[DataFrame], DataFrame], s
             .select(F.least("node", "leader_node").alias("a"), F.greatest("node", "leader_node").alias("b"))
             .distinct()
         )
-        return saved(verify(pairs).select("a", "b"), "links")
+        return verify(pairs).select("a", "b")
 
-    def open_nodes(members: DataFrame) -> DataFrame:
-        return saved(_unsettled(members).groupBy("node", "size", "shared", "class_id").agg(
-            F.collect_list("bucket").alias("buckets")), "nodes")
+    def class_links(found: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The links as pairs of the classes that they unite."""
+        known = nodes.select("node", "class_id")
+        return found.join(known.toDF("a", "class_a"), "a").join(known.toDF("b", "class_b"), "b").select(
+            F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
 
-    def classed(members: DataFrame, classes: DataFrame) -> DataFrame:
-        return members.drop("class_id").join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+    def narrowed(nodes: DataFrame) -> DataFrame:
+        """The nodes with those of their buckets that hold several classes."""
+        mixed = key_filter(_mixed(_members(nodes)), "bucket")
+        return saved(nodes.withColumn("buckets", keys_in_filter(mixed, F.col("buckets"))).where(F.size("buckets") > 0), "nodes")
 
     nodes = saved(nodes.where(F.col("shared") >= similarity * F.col("size")).select(
         "node", "buckets", "size", "shared", F.col("node").alias("class_id")), "nodes")
     some = _members(nodes.withColumn("buckets", F.slice("buckets", 1, FIRST_BUCKETS)))
     classes = saved(components(links(some, lead(some, 1))), "classes")
-    nodes = classed(nodes, classes)
-    mixed = key_filter(_mixed(_members(nodes)), "bucket")
-    nodes = saved(nodes.withColumn("buckets", keys_in_filter(mixed, F.col("buckets"))).where(F.size("buckets") > 0), "nodes")
+    nodes = narrowed(_in_classes(nodes, classes))
     fan = 1
     while not nodes.isEmpty():
         members = _members(nodes)
         leaders = lead(members, fan)
-        found = links(members, leaders)
-        if not found.isEmpty():
-            classes = saved(components(classes.toDF("a", "b").union(found)), "classes")
-        rest = members.join(leaders.select("bucket", F.col("leader_node").alias("node")), ["bucket", "node"], "left_anti")
-        nodes = open_nodes(classed(rest, classes))
+        united = components(class_links(links(members, leaders), nodes))
+        led = leaders.groupBy(F.col("leader_node").alias("node")).agg(F.collect_list("bucket").alias("led"))
+        rest = nodes.join(led, "node", "left").withColumn(
+            "buckets", F.when(F.col("led").isNull(), F.col("buckets")).otherwise(F.array_except("buckets", "led"))).drop("led")
+        if not united.isEmpty():
+            single = united.join(classes, "node", "left_anti")
+            classes = saved(_in_classes(classes, united).select("node", "class_id").union(single), "classes")
+            rest = _in_classes(rest, united)
+        nodes = narrowed(rest)
         fan *= FAN_OUT
     return classes
 
 
-def _members(nodes: DataFrame) -> DataFrame:
-    return nodes.select(F.explode("buckets").alias("bucket"), "*")
+def _in_classes(rows: DataFrame, united: DataFrame) -> DataFrame:
+    """``rows`` with the class that their own class has joined, if any."""
+    return rows.join(united.toDF("class_id", "united"), "class_id", "left").withColumn(
+        "class_id", F.coalesce("united", "class_id")).drop("united")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes."""
-    return members.join(_mixed(members), "bucket", "left_semi")
+def _members(nodes: DataFrame) -> DataFrame:
+    return nodes.select(F.explode("buckets").alias("bucket"), "*")
 
 
 def _mixed(members: DataFrame) -> DataFrame:
