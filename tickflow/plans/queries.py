@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import (alerts, candles, health, ingest, lateness, lookalikes, messages, moves, scores, stats,
-                                store, study, ticks)
+from tickflow.operators import (agreement, alerts, candles, formats, health, ingest, lateness, lookalikes, messages,
+                                moves, scores, stats, store, study, ticks)
 from tickflow.plans import jobs
 from tickflow.sources import topics
 from tickflow.sources.tables import read_table
@@ -125,6 +125,17 @@ def ingest_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_ticks(read_table(spark, folder, "tick_payloads"))
 
 
+def poller_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes of the first poller beside the second poller's latest quote of that symbol."""
+    return agreement.poller_agreement(ingest_ticks(spark, folder))
+
+
+def message_format_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and JSON types that the messages of the three topics hold."""
+    names = ("tick_payloads", "stat_messages", "zscore_messages")
+    return formats.message_formats({name: read_table(spark, folder, name) for name in names})
+
+
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Landed payloads that cannot become ticks, with the first failing reason."""
     return ingest.ingest_rejects(read_table(spark, folder, "tick_payloads"))
