@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, seconds_of
 from tickflow import schemas
-from tickflow.operators import alerts, candles, corrections, health, lookalikes, study
+from tickflow.operators import alerts, backtest, candles, corrections, health, lookalikes, study
 
 BUSY = "BUSY"
 
@@ -44,6 +44,32 @@ def test_alert_runs_cross_spans(spark, span_seconds):
     assert {(r.symbol, r.first_offset, r.direction, r.ticks, r.peak_zscore) for r in got} == expected and len(got) == len(expected)
 
 
+@pytest.mark.parametrize("span_seconds", [5, 60, 7200])
+def test_trades_cross_spans(spark, span_seconds):
+    rng = random.Random(9)
+    rows = [(i, symbol, at(t), "30s", rng.choice([0.0, price]), rng.choice([-5.0, -3.0, -2.9, -1.0, 0.0, 2.0, None, float("nan")]))
+            for i, symbol, t, price in series(9)]
+    rows += [(900 + i, "HOLD", at(t), "30s", 4.0, z) for i, (t, z) in enumerate([(0, 1.0), (9, -3.0), (700, -4.0), (1500, -1.0)])]
+    scores = spark.createDataFrame(
+        rows, "msg_offset long, symbol string, timestamp timestamp, window string, tick_price double, zscore_price double")
+    expected = set()
+    for symbol in {r[1] for r in rows}:
+        held = None
+        for offset, _, _, _, price, z in sorted((r for r in rows if r[1] == symbol), key=lambda r: (r[2], r[0])):
+            if z is None or math.isnan(z):
+                continue
+            if held is None and z <= -3:
+                held = (offset, price)
+            elif held and z >= 0:
+                expected.add((symbol, held[0], offset, price / held[1] - 1 if held[1] else None))
+                held = None
+        if held:
+            expected.add((symbol, held[0], None, None))
+    got = backtest.reversion_trades(scores, span_seconds=span_seconds).collect()
+    assert {(r.symbol, r.entry_offset, r.exit_offset, r.gain) for r in got} == expected and len(got) == len(expected)
+    assert ("HOLD", 901, None, None) in expected
+
+
 def test_candles_of_all_lengths(spark):
     rows = [*series(3, 200), (900, BUSY, 0.0, float("nan")), (901, BUSY, 3599.9, 7.0), (902, BUSY, 3599.9, 8.0)]
     ticks = spark.createDataFrame([(i, s, p, at(t)) for i, s, t, p in rows], "msg_offset long, symbol string, price double, event_time timestamp")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.operators import corrections, ingest, lateness, messages, scores, stats, store, ticks
+from tickflow.operators import backtest, corrections, ingest, lateness, messages, scores, stats, store, ticks
 from tickflow.session import new_folder
 from tickflow.sources import topics
 from tickflow.sources.tables import read_table
@@ -97,6 +97,24 @@ def late_correction_job(spark: SparkSession, folder: str) -> DataFrame:
     return correct_late_windows(spark, read_table(spark, folder, "tick_payloads"), run_folder(spark, "late-corrections"))
 
 
+# ------------------------------------------------------------------ backtest
+
+def backtest_reversion(spark: SparkSession, counted: DataFrame, out: str, threshold: float = backtest.DEFAULT_THRESHOLD) -> DataFrame:
+    """Write the purchases that z-scores would have led to and report the mean gain per window label."""
+    priced = counted.withColumn("tick_price", F.col("price"))
+    scored = scores.zscore_previous(priced, stats.window_stats(counted), keep=("msg_offset", "tick_price"))
+    path = os.path.join(out, "purchases")
+    backtest.reversion_trades(scored, threshold).write.mode("overwrite").parquet(path)
+    purchases = spark.read.parquet(path)
+    echo(backtest.gains_per_window(purchases), "purchases and mean gain per window length")
+    return purchases
+
+
+def reversion_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases of stretched falls in the landed ticks, each with its sale back at the mean."""
+    return backtest_reversion(spark, ticks.counted_ticks(read_table(spark, folder, "ticks")), run_folder(spark, "backtest"))
+
+
 # ------------------------------------------------------------------ topics
 
 def tick_topic_round_trip(spark: SparkSession, folder: str) -> DataFrame:
