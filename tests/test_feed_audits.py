@@ -5,8 +5,8 @@ import random
 
 import pytest
 
-from tests.helpers import at
-from tickflow.operators import agreement, formats
+from tests.helpers import at, seconds_of
+from tickflow.operators import agreement, formats, silences
 
 QUOTES = "msg_offset long, symbol string, price double, event_time timestamp, time_source string"
 MESSAGES = "msg_offset long, value string"
@@ -57,3 +57,11 @@ def test_paths_lead_to_values():
     message = {"symbol": "A", "stats": [{"avg_price": 1.5}, {"avg_price": None}]}
     assert formats.paths_and_types(json.dumps(message)) == {
         ("symbol", "string"), ("stats", "array"), ("stats[]", "object"), ("stats[].avg_price", "number"), ("stats[].avg_price", "null")}
+
+
+def test_silences_of_exactly_the_limit(spark):
+    rows = [("A", 0, 59), ("A", 119, 119), ("A", 179.000001, 180), ("B", 5, 110), ("C", 5, 110.000001), ("D", 180, 180)]
+    activity = spark.createDataFrame([(s, at(a), at(b)) for s, a, b in rows], "symbol string, first_tick timestamp, last_tick timestamp")
+    got = {(r.symbol, seconds_of(r.silent_from), r.resumed_at and round(seconds_of(r.resumed_at), 6)) for r in silences.silences(activity).collect()}
+    assert got == {("A", 119, 179.000001), ("B", 110, None)}
+    assert silences.silences(activity.limit(0)).count() == 0

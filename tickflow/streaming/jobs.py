@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.operators import ingest, messages, moves, stats, store
+from tickflow.operators import ingest, messages, moves, silences, stats, store
 from tickflow.sources.topics import broker_position, from_broker, print_messages
 from tickflow.streaming import transforms
 from tickflow.streaming.transforms import DEFAULT_DELAY
 
 
+ACTIVITY_SCHEMA = "symbol string, first_tick timestamp, last_tick timestamp"
+
+
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | None = None):
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     if trigger:
@@ -38,6 +41,17 @@ def start_window_stats(ticks: DataFrame, out: str, checkpoint: str, trigger: dic
     return _writer(transforms.stream_window_stats(ticks, delay=delay), checkpoint, trigger).format("parquet").start(out)
 
 
+def start_silence_watch(ticks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                        limit_seconds: int = silences.LIMIT_SECONDS, delay: str = DEFAULT_DELAY) -> StreamingQuery:
+    """Each symbol's first and last tick per ``limit_seconds``, into a Parquet table.
+
+    Reading it with :func:`tickflow.operators.silences.silences` gives the
+    alerts so far. A silence shows there while it lasts: no later tick of the
+    symbol is needed.
+    """
+    return _writer(transforms.stream_activity(ticks, limit_seconds, delay), checkpoint, trigger).format("parquet").start(out)
+
+
 def start_moving_stats(ticks: DataFrame, topic: str, checkpoint: str, trigger: dict | None = None,
                        delay: str = DEFAULT_DELAY) -> StreamingQuery:
     """The statistics job: tick stream -> window statistics -> nested JSON messages on a topic.
