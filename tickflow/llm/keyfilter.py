@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickflow.llm.storage import shuffles_released
+
 BITS = 27
 BUCKET_BYTES = 4096
 BITS_PER_KEY = 1 << 10
@@ -25,12 +27,13 @@ def key_filter(keys: DataFrame, column: str, bits_per_key: int = BITS_PER_KEY) -
     More ``bits_per_key`` pay off where each row tests many keys, such as all windows of a text.
     """
     place = F.shiftrightunsigned(F.col(column), 64 - BITS) + 1
-    rows = (
-        keys.where(F.col(column).isNotNull())
-        .select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("position"))
-        .groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits"))
-        .collect()
-    )
+    with shuffles_released(keys.sparkSession):
+        rows = (
+            keys.where(F.col(column).isNotNull())
+            .select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("position"))
+            .groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits"))
+            .collect()
+        )
     bitmap = np.zeros((1 << BITS) // 8, np.uint8)
     for row in rows:
         start = (row.bucket - 1) * BUCKET_BYTES

@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.keyfilter import key_filter, keys_in_filter
-from tickflow.llm.storage import saved
+from tickflow.llm.storage import passing_tables, saved
 
 FAN_OUT = 32
 FIRST_BUCKETS = 4
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, save: Callable[[DataFrame, str], DataFrame] = saved) -> DataFrame:
     """Connected components of links (a, b): one row (node, class_id) for each linked node.
 
     ``class_id`` is the least node of the component. Links are turned into
     stars around ever smaller nodes until only stars are left, which takes a
     number of rounds that grows with the logarithm of the longest chain.
-    Self-links are ignored; no links give no rows.
+    Self-links are ignored; no links give no rows. ``save`` writes the links
+    of each round.
     """
-    edges = saved(
+    edges = save(
         links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
         "links")
     while not _are_stars(edges):
@@ -31,7 +32,7 @@ def components(links: DataFrame) -> DataFrame:
         outward = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         low = outward.groupBy("u").agg(F.min("v").alias("low"))
         inward = outward.join(low, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v"))
-        edges = saved(inward.where("u != v").distinct(), "links")
+        edges = save(inward.where("u != v").distinct(), "links")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("class_id")).union(edges.select("v", "v").distinct())
 
 
@@ -64,12 +65,17 @@ def linked_classes(nodes: DataFrame, verify: Callable[[DataFrame], DataFrame], s
     similarity. Two nodes are compared in the first bucket that they still
     share, so several common buckets do not repeat a pair.
     """
+    with passing_tables(nodes.sparkSession) as save:
+        return saved(_linked_classes(nodes, verify, similarity, save), "classes")
+
+
+def _linked_classes(nodes: DataFrame, verify: Callable, similarity: float, save: Callable) -> DataFrame:
     needed = similarity / (1 + similarity)
 
     def lead(members: DataFrame, fan: int) -> DataFrame:
         slot = F.pmod(F.xxhash64("node", F.lit(fan)), F.lit(fan))
         first = F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), "node", "size", "shared", "class_id", "buckets"))
-        return saved(members.groupBy("bucket", slot.alias("slot")).agg(first.alias("leader")).select(
+        return save(members.groupBy("bucket", slot.alias("slot")).agg(first.alias("leader")).select(
             "bucket", *(F.col(f"leader.{c}").alias(f"leader_{c}") for c in ("node", "size", "shared", "class_id", "buckets"))), "leaders")
 
     def links(members: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -93,24 +99,24 @@ def linked_classes(nodes: DataFrame, verify: Callable[[DataFrame], DataFrame], s
     def narrowed(nodes: DataFrame) -> DataFrame:
         """The nodes with those of their buckets that hold several classes."""
         mixed = key_filter(_mixed(_members(nodes)), "bucket")
-        return saved(nodes.withColumn("buckets", keys_in_filter(mixed, F.col("buckets"))).where(F.size("buckets") > 0), "nodes")
+        return save(nodes.withColumn("buckets", keys_in_filter(mixed, F.col("buckets"))).where(F.size("buckets") > 0), "nodes")
 
-    nodes = saved(nodes.where(F.col("shared") >= similarity * F.col("size")).select(
+    nodes = save(nodes.where(F.col("shared") >= similarity * F.col("size")).select(
         "node", "buckets", "size", "shared", F.col("node").alias("class_id")), "nodes")
     some = _members(nodes.withColumn("buckets", F.slice("buckets", 1, FIRST_BUCKETS)))
-    classes = saved(components(links(some, lead(some, 1))), "classes")
+    classes = save(components(links(some, lead(some, 1)), save), "classes")
     nodes = narrowed(_in_classes(nodes, classes))
     fan = 1
     while not nodes.isEmpty():
         members = _members(nodes)
         leaders = lead(members, fan)
-        united = components(class_links(links(members, leaders), nodes))
+        united = components(class_links(links(members, leaders), nodes), save)
         led = leaders.groupBy(F.col("leader_node").alias("node")).agg(F.collect_list("bucket").alias("led"))
         rest = nodes.join(led, "node", "left").withColumn(
             "buckets", F.when(F.col("led").isNull(), F.col("buckets")).otherwise(F.array_except("buckets", "led"))).drop("led")
         if not united.isEmpty():
             single = united.join(classes, "node", "left_anti")
-            classes = saved(_in_classes(classes, united).select("node", "class_id").union(single), "classes")
+            classes = save(_in_classes(classes, united).select("node", "class_id").union(single), "classes")
             rest = _in_classes(rest, united)
         nodes = narrowed(rest)
         fan *= FAN_OUT

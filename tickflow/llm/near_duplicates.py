@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tickflow.llm.keyfilter import in_filter, key_filter, keys_in_filter, split_rows
 from tickflow.llm.linking import element_counts, linked_classes, with_shared
-from tickflow.llm.storage import saved
+from tickflow.llm.storage import passing_tables, saved
 from tickflow.llm.words import GOLDEN, ODD, mix, numbered, plain_words, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -149,32 +149,33 @@ def _classes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     texts = texts.withColumn("node", F.xxhash64("text"))
 
-    keyed = saved(texts.select("node", _keys("text").alias("buckets")).where("buckets is not null"), "bands")
-    shared = keyed.select("node", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
-        F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = saved(
-        keyed.withColumn("buckets", keys_in_filter(key_filter(shared, "bucket"), F.col("buckets")))
-        .where(F.size("buckets") > 0).dropDuplicates(["node"]), "members")
-    linkable = in_filter(key_filter(members, "node"), F.col("node"))
-    sets = saved(
-        texts.where(linkable).select("node", _cells("text").alias("cells")).dropDuplicates(["node"]),
-        "shingles")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        both = (
-            pairs.join(sets.toDF("b", "b_cells"), "b")
-            .join(sets.toDF("a", "a_cells"), "a")
-            .select("a", "b", F.size("a_cells").alias("n_a"), F.size("b_cells").alias("n_b"),
-                    F.size(F.array_intersect("a_cells", "b_cells")).alias("common"))
-        )
-        return both.where(F.col("common") >= SIMILARITY * (F.col("n_a") + F.col("n_b") - F.col("common")))
-
-    classes = linked_classes(members.join(with_shared(sets, "cells", element_counts(sets, "cells")), "node"), similar, SIMILARITY)
     has_words = F.col("text").rlike(r"[^\s\p{Punct}]")
-    placed = saved(
-        texts.select("doc_id", "node", F.coalesce(has_words, F.lit(False)).alias("has_words"))
-        .join(classes, "node", "left")
-        .select("doc_id", "node", F.when(F.col("has_words"), F.coalesce("class_id", "node")).alias("class")), "placed")
+    with passing_tables(docs.sparkSession) as save:
+        keyed = save(texts.select("node", _keys("text").alias("buckets")).where("buckets is not null"), "bands")
+        shared = keyed.select("node", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
+            F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+        members = save(
+            keyed.withColumn("buckets", keys_in_filter(key_filter(shared, "bucket"), F.col("buckets")))
+            .where(F.size("buckets") > 0).dropDuplicates(["node"]), "members")
+        linkable = in_filter(key_filter(members, "node"), F.col("node"))
+        sets = save(
+            texts.where(linkable).select("node", _cells("text").alias("cells")).dropDuplicates(["node"]),
+            "shingles")
+
+        def similar(pairs: DataFrame) -> DataFrame:
+            both = (
+                pairs.join(sets.toDF("b", "b_cells"), "b")
+                .join(sets.toDF("a", "a_cells"), "a")
+                .select("a", "b", F.size("a_cells").alias("n_a"), F.size("b_cells").alias("n_b"),
+                        F.size(F.array_intersect("a_cells", "b_cells")).alias("common"))
+            )
+            return both.where(F.col("common") >= SIMILARITY * (F.col("n_a") + F.col("n_b") - F.col("common")))
+
+        classes = linked_classes(members.join(with_shared(sets, "cells", element_counts(sets, "cells")), "node"), similar, SIMILARITY)
+        placed = saved(
+            texts.select("doc_id", "node", F.coalesce(has_words, F.lit(False)).alias("has_words"))
+            .join(classes, "node", "left")
+            .select("doc_id", "node", F.when(F.col("has_words"), F.coalesce("class_id", "node")).alias("class")), "placed")
     sizes = placed.where("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return placed.join(sizes, "class", "left").select(

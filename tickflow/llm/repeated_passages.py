@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tickflow.llm.keyfilter import key_filter, keys_in_filter, may_hold, split_rows
 from tickflow.llm.linking import element_counts, linked_classes, with_shared
-from tickflow.llm.storage import saved
+from tickflow.llm.storage import passing_tables, saved
 from tickflow.llm.words import GOLDEN, ODD, mix, numbered, raw_bytes, sliding_min, window_hashes, word_hashes
 
 PASSAGE_WORDS = 51       # every repeated passage of so many words is found
@@ -116,8 +116,43 @@ def _text_batches(batches: Iterator[pa.RecordBatch], describe: Callable) -> Iter
                 found, owner, held = [], [], 0
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _text_batches(batches, lambda text, doc: {"bucket": np.unique(paragraphs(text)[1]).view(np.int64)})
+def shared_keys(texts: DataFrame) -> DataFrame:
+    """Each band key (``bucket``) that occurs in two rows of ``texts`` or more.
+
+    Keys travel as sorted blocks, one for each range of keys, because nearly
+    all of them occur once. A block keeps two copies of a key at most, so a
+    passage that very many texts share adds little.
+    """
+    ranges = 16 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    step = (1 << 64) // ranges + 1
+
+    def block(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(held))
+        keys = keys[np.concatenate([[True, True], keys[2:] != keys[:-2]])[:len(keys)]]
+        part, starts = np.unique(keys // np.uint64(step), return_index=True)
+        ends = np.append(starts, len(keys)).astype(np.int32) * 8
+        blocks = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(keys)])
+        return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), blocks], ["part", "keys"])
+
+    def sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for text in batch.column("text"):
+                held.append(np.unique(paragraphs(text.as_py())[1]))
+                size += len(held[-1])
+                if size >= YIELD * BANDS:
+                    yield block(held)
+                    held, size = [], 0
+        if size:
+            yield block(held)
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = np.frombuffer(b"".join(k.as_py() for batch in batches for k in batch.column("keys")), np.uint64)
+        keys = np.sort(keys)
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(keys[1:][keys[1:] == keys[:-1]]).view(np.int64))], ["bucket"])
+
+    blocks = texts.select("text").mapInArrow(sort_keys, "part long, keys binary")
+    return blocks.repartition("part").mapInArrow(repeated, "bucket long")
 
 
 def rarest(counts: DataFrame, shingles: Column) -> Column:
@@ -177,9 +212,12 @@ def _pieces(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The rows of :func:`repeated_passages` and ``doc``, a hash of the document's id and text."""
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     texts = texts.withColumn("doc", F.xxhash64("doc_id", "text"))
-    keyed = texts.select("doc", "text").mapInArrow(_keys, "doc long, bucket long")
-    shared = keyed.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-    wanted = key_filter(shared.where("low < high"), "bucket")
+    with passing_tables(docs.sparkSession) as save:
+        return saved(_found_pieces(texts, save), "pieces")
+
+
+def _found_pieces(texts: DataFrame, save: Callable) -> DataFrame:
+    wanted = key_filter(shared_keys(texts), "bucket")
 
     def candidates(text: str | None, doc: int) -> dict[str, np.ndarray]:
         """The paragraphs that share a band, and 16 bits of each word on both sides; the text's ends are marked by its own ``doc``."""
@@ -194,13 +232,13 @@ def _pieces(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                 "before": words[starts[:, None] + EDGE_WORDS - 1 - around], "after": words[starts[:, None] + PASSAGE_WORDS + around]}
 
     schema = T.StructType([*texts.select("doc_id", "doc").schema.fields, *PARAGRAPH.fields])
-    found = saved(texts.select("doc_id", "doc", "text").mapInArrow(lambda b: _text_batches(b, candidates), schema).withColumn(
+    found = save(texts.select("doc_id", "doc", "text").mapInArrow(lambda b: _text_batches(b, candidates), schema).withColumn(
         "buckets", F.array_remove("buckets", 0)), "paragraphs")
     # Equal paragraphs need no comparison, so shingles matter only where a band holds different ones.
     members = found.select(F.explode("buckets").alias("bucket"), "node")
     mixed = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     in_mixed = F.size(keys_in_filter(key_filter(mixed, "bucket"), F.col("buckets"))) > 0
-    sets = saved(found.where(in_mixed).select("node", "shingles").dropDuplicates(["node"]), "shingles")
+    sets = save(found.where(in_mixed).select("node", "shingles").dropDuplicates(["node"]), "shingles")
 
     def similar(pairs: DataFrame) -> DataFrame:
         both = (
@@ -210,12 +248,12 @@ def _pieces(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         )
         return both.where(F.col("common") >= SIMILARITY * (F.col("total") - F.col("common")))
 
-    counts = saved(element_counts(sets, "shingles"), "counts")
+    counts = save(element_counts(sets, "shingles"), "counts")
     rare = sets.select("node", rarest(counts, F.col("shingles")).alias("buckets"))
     classes = linked_classes(rare.join(with_shared(sets, "shingles", counts), "node"), similar, SIMILARITY)
     place = F.struct("doc_id", "doc", "first_word", "before", "after")
     firsts = found.groupBy("node").agg(F.min(place).alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high"))
-    firsts = saved(firsts.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node")), "firsts")
+    firsts = save(firsts.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node")), "firsts")
     originals = firsts.groupBy("class_id").agg(
         F.min("first").alias("original"), F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").drop("low", "high")
 
@@ -227,14 +265,13 @@ def _pieces(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             _equal_words("before", f"{model}.before").alias("left"), _equal_words("after", f"{model}.after").alias("right"))
 
     keeps = [F.col("original.doc").alias("kept_doc"), F.col("original.first_word").alias("kept_word")]
-    heads = firsts.join(originals, "class_id")
-    models = saved(heads.select("node", "class_id", "first", *keeps), "models")
+    models = save(firsts.join(originals, "class_id").select("node", "class_id", "first", "original", *keeps), "models")
     is_first = (F.col("doc") == F.col("first.doc")) & (F.col("first_word") == F.col("first.first_word"))
-    copies = found.select("node", "doc_id", "doc", "first_word", "before", "after").join(models, "node").where(~is_first)
+    copies = found.select("node", "doc_id", "doc", "first_word", "before", "after").join(models.drop("original"), "node").where(~is_first)
     # Paragraphs a few words apart are similar too, so the kept one does not remove those that overlap it.
     kept = (F.col("doc") == F.col("kept_doc")) & (F.col("first_word") < F.col("kept_word") + PARAGRAPH_WORDS)
-    pieces = saved(
-        compared(heads.select("first.*", "class_id", "original", *keeps), "original").union(compared(copies, "first"))
+    pieces = save(
+        compared(models.select("first.*", "class_id", "original", "kept_doc", "kept_word"), "original").union(compared(copies, "first"))
         .withColumn("kept", kept).drop("kept_doc", "kept_word").distinct(), "pieces")
     # A kept piece reaches as far as any copy that was compared with it.
     widest = pieces.where("not kept").groupBy(F.col("model_doc").alias("doc"), F.col("model_word").alias("first_word")).agg(

@@ -2,18 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.session import new_folder
 
+RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Queries that are built and run in this block give back their shuffle files as soon as they end."""
+    before = spark.conf.get(RELEASE)
+    spark.conf.set(RELEASE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE, before)
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new Parquet folder below ``spark.checkpoint.dir`` and read it back.
 
     This cuts the lineage: later stages read files that every executor
-    reaches, whatever happens to the executors that wrote them.
+    reaches, whatever happens to the executors that wrote them. So the
+    shuffle files behind the table are no longer needed, and go at once.
+    """
+    return _write(df, new_folder(df.sparkSession, name))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like :func:`saved`, whose tables are deleted at the end of the block.
+
+    What outlives the block must be saved in it, by :func:`saved`.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    made = []
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        made.append(new_folder(spark, name))
+        return _write(df, made[-1])
+
+    try:
+        yield save
+    finally:
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write(df: DataFrame, folder: str) -> DataFrame:
+    with shuffles_released(df.sparkSession):
+        df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
