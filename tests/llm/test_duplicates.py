@@ -104,7 +104,8 @@ def test_similar_paragraphs_share_a_band():
         both = rng.integers(0, 2 ** 63, (2000, 28), dtype=np.uint64)
         other = both.copy()
         other[:, common:] = rng.integers(0, 2 ** 63, (2000, 28 - common), dtype=np.uint64)
-        pairs.append((passages.band_keys(both) == passages.band_keys(other)).any(axis=1).mean())
+        keys, others = (passages.band_keys(passages.shingle_sets(shingles)) for shingles in (both, other))
+        pairs.append((keys == others).any(axis=1).mean())
     assert min(pairs) > 0.995
 
 
@@ -115,8 +116,9 @@ def test_edited_paragraphs_equal_brute_force(documents):
         words = prose(rng, 130)
         copy = [w if at % 33 else "new" + str(at) for at, w in enumerate(words)]
         rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(copy))]
-    pieces = [(i, start, set(shingles.tolist())) for i, text in rows
-              for start, _, found, _ in [passages.paragraphs(text)] for start, shingles in zip(start.tolist(), found)]
+    parts = passages.paragraphs([text for _, text in rows])
+    pieces = [(rows[i][0], start, set(shingles.tolist())) for i, start, shingles in zip(
+        parts.text.tolist(), (parts.place - parts.begin).tolist(), parts.shingles)]
     similar = {piece[:2] for a in pieces for b in pieces if a[0] // 2 == b[0] // 2 and a[0] != b[0]
                and len(a[2] & b[2]) >= 0.8 * len(a[2] | b[2]) for piece in (a, b)}
     found = [(r.doc_id, range(r.first_word, r.first_word + r.n_words)) for r in passages.repeated_passages(documents(rows)).collect()]
@@ -150,8 +152,9 @@ def test_similar_paragraphs_share_a_rare_shingle(spark):
         other[rng.choice(28, i % 5, replace=False)] = rng.integers(0, 30, i % 5, dtype=np.int32) + 30 * np.arange(i % 5)
         sets.append(other)
     table = spark.createDataFrame([(i, s.tolist()) for i, s in enumerate(sets)], "node long, shingles array<int>")
+    levels = passages.frequency_levels(element_counts(table, "shingles"))
     keys = {r.node: set(r.keys) for r in table.select(
-        "node", passages.rarest(element_counts(table, "shingles"), F.col("shingles")).alias("keys")).collect()}
+        "node", passages.rarest(levels, F.col("shingles")).alias("keys")).collect()}
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             common = len(set(a.tolist()) & set(b.tolist()))

@@ -14,7 +14,7 @@ FAN_OUT = 32
 FIRST_BUCKETS = 4
 
 
-def components(links: DataFrame, save: Callable[[DataFrame, str], DataFrame] = saved) -> DataFrame:
+def components(links: DataFrame, save: Callable[..., DataFrame] = saved) -> DataFrame:
     """Connected components of links (a, b): one row (node, class_id) for each linked node.
 
     ``class_id`` is the least node of the component. Links are turned into
@@ -99,7 +99,7 @@ def _linked_classes(nodes: DataFrame, verify: Callable, similarity: float, save:
     def narrowed(nodes: DataFrame) -> DataFrame:
         """The nodes with those of their buckets that hold several classes."""
         mixed = key_filter(_mixed(_members(nodes)), "bucket")
-        return save(nodes.withColumn("buckets", keys_in_filter(mixed, F.col("buckets"))).where(F.size("buckets") > 0), "nodes")
+        return save(nodes.withColumn("buckets", keys_in_filter(mixed, F.col("buckets"))).where(F.size("buckets") > 0), "nodes", mixed)
 
     nodes = save(nodes.where(F.col("shared") >= similarity * F.col("size")).select(
         "node", "buckets", "size", "shared", F.col("node").alias("class_id")), "nodes")

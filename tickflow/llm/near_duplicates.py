@@ -154,13 +154,14 @@ def _classes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         keyed = save(texts.select("node", _keys("text").alias("buckets")).where("buckets is not null"), "bands")
         shared = keyed.select("node", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
             F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+        shared = key_filter(shared, "bucket")
         members = save(
-            keyed.withColumn("buckets", keys_in_filter(key_filter(shared, "bucket"), F.col("buckets")))
-            .where(F.size("buckets") > 0).dropDuplicates(["node"]), "members")
-        linkable = in_filter(key_filter(members, "node"), F.col("node"))
+            keyed.withColumn("buckets", keys_in_filter(shared, F.col("buckets")))
+            .where(F.size("buckets") > 0).dropDuplicates(["node"]), "members", shared)
+        linkable = key_filter(members, "node")
         sets = save(
-            texts.where(linkable).select("node", _cells("text").alias("cells")).dropDuplicates(["node"]),
-            "shingles")
+            texts.where(in_filter(linkable, F.col("node"))).select("node", _cells("text").alias("cells")).dropDuplicates(["node"]),
+            "shingles", linkable)
 
         def similar(pairs: DataFrame) -> DataFrame:
             both = (

@@ -5,10 +5,14 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,15 +29,25 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 8, 2         # 99.97% of the pairs at the similarity share a band
 BLOCK = 256                # paragraphs whose least shingles are taken at once
-YIELD = 20_000             # paragraphs that a task hands on at once: bounds memory, not results
+BLOCK_BYTES = 500_000      # of text whose paragraphs are sought at once: bounds memory, not results
 FREQUENT = (4, 16, 64, 256)      # numbers of paragraphs with a shingle at which it counts as more frequent
 SEEDS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)).astype(np.uint32)[:, None, None]
 HALF = np.uint64(32)       # half of a hash tells the shingles of two paragraphs apart
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start words, band keys and shingles of the text's paragraphs of 32 words, and the hashes of all words.
+class Paragraphs(NamedTuple):
+    """Paragraphs of several texts: a row for each in all arrays but ``words``."""
+    text: np.ndarray            # number of the text
+    place: np.ndarray           # of the first word, in ``words``
+    begin: np.ndarray           # where the text begins and ends in ``words``
+    end: np.ndarray
+    shingles: np.ndarray        # hashes of the five-word shingles, in order
+    words: np.ndarray           # hashes of the words of all texts
+
+
+def paragraphs(texts: list[str | None]) -> Paragraphs:
+    """The texts' paragraphs of 32 words.
 
     Line breaks do not bound a copied passage, so paragraphs start where the
     content says: at each word whose shingle hash is the least among 20
@@ -41,32 +55,55 @@ def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     one paragraph with the same start inside the passage. Texts under 51
     words have no paragraphs.
     """
-    hashes = word_hashes(raw_bytes((text or "").lower()).split())
-    if len(hashes) < PASSAGE_WORDS:
-        return np.zeros(0, np.int64), np.zeros((0, BANDS), np.uint64), np.zeros((0, 1), np.uint64), hashes
-    shingles = window_hashes(hashes, SHINGLE_WORDS)
-    inside = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
-    rank = shingles[:len(hashes) - PARAGRAPH_WORDS + 1]
+    split = [raw_bytes((text or "").lower()).split() for text in texts]
+    long = [i for i, words in enumerate(split) if len(words) >= PASSAGE_WORDS]
+    inside = np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)
+    if not long:
+        none = np.zeros(0, np.int64)
+        return Paragraphs(none, none, none, none, np.zeros((0, len(inside)), np.uint64), np.zeros(0, np.uint64))
+    words = word_hashes([word for i in long for word in split[i]])
+    ends = np.cumsum([len(split[i]) for i in long])
+    shingles = window_hashes(words, SHINGLE_WORDS)
+    rank = shingles[:len(words) - PARAGRAPH_WORDS + 1].copy()
+    # No paragraph starts in a text's last 31 words; zeros there spoil every run of starts that reaches them.
+    rank[(ends[:-1, None] - np.arange(1, PARAGRAPH_WORDS)).ravel()] = 0
     span = PASSAGE_WORDS - PARAGRAPH_WORDS + 1
-    low = sliding_min(rank, span)
     edge = np.full(span - 1, ~np.uint64(0))
-    least_somewhere = ~sliding_min(np.concatenate([edge, ~low, edge]), span) == rank
+    least_somewhere = (~sliding_min(np.concatenate([edge, ~sliding_min(rank, span), edge]), span) == rank) & (rank != 0)
     least_somewhere[1:] &= rank[1:] != rank[:-1]
-    starts = np.flatnonzero(least_somewhere)
-    shingles = shingles[starts[:, None] + np.arange(inside)]
-    return starts, band_keys(shingles), shingles, hashes
-
-
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """A key for each paragraph and band, from the least shingles under the band's orders; repeats count."""
-    halves = (numbered(shingles) >> HALF).astype(np.uint32).T
-    least = np.concatenate([(halves[:, at:at + BLOCK] * SEEDS).min(axis=1) for at in range(0, len(shingles), BLOCK)], axis=1)
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for row in range(ROWS):
-        keys = mix(keys * ODD + least[row * BANDS:(row + 1) * BANDS].T)
+    place = np.flatnonzero(least_somewhere)
+    text = np.searchsorted(ends, place, side="right")
+    begin = np.concatenate([[0], ends])[text]
+    return Paragraphs(np.array(long)[text], place, begin, ends[text], shingles[place[:, None] + inside], words)
+
+
+def shingle_sets(shingles: np.ndarray) -> np.ndarray:
+    """Half of each shingle's hash, in ascending order for each paragraph; repeats get other values, so that they count."""
+    halves = np.sort((shingles >> HALF).astype(np.uint32))
+    again = np.flatnonzero((halves[:, 1:] == halves[:, :-1]).any(axis=1))
+    halves[again] = (numbered(halves[again].astype(np.uint64)) >> HALF).astype(np.uint32) if len(again) else 0
+    return halves
+
+
+def band_keys(sets: np.ndarray) -> np.ndarray:
+    """A key for each paragraph and band, from the least shingles under the band's orders."""
+    keys = np.arange(1, BANDS + 1, dtype=np.uint64) * np.ones((len(sets), 1), np.uint64)
+    for at in range(0, len(sets), BLOCK):
+        least = (np.ascontiguousarray(sets[at:at + BLOCK].T) * SEEDS).min(axis=1)
+        for row in range(ROWS):
+            keys[at:at + BLOCK] = mix(keys[at:at + BLOCK] * ODD + least[row * BANDS:(row + 1) * BANDS].T)
     return keys
 
 
+def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of about 500,000 bytes of text; a longer text is a part of its own."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in pairwise(edges))
+
+
 PARAGRAPH = T.StructType([
     T.StructField("first_word", T.IntegerType()), T.StructField("node", T.LongType()), T.StructField("buckets", T.ArrayType(T.LongType())),
     T.StructField("shingles", T.ArrayType(T.IntegerType())), T.StructField("before", T.BinaryType()), T.StructField("after", T.BinaryType())])
@@ -80,40 +117,14 @@ def _paragraph_hashes(shingles: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
-def _column(parts: list[np.ndarray]) -> pa.Array:
+def _column(rows: np.ndarray) -> pa.Array:
     """Vectors as values, matrices as a list for each row and matrices of 16-bit numbers as the bytes of each row."""
-    flat = np.concatenate(parts)
-    if flat.ndim == 1:
-        return pa.array(flat)
-    ends = np.arange(len(flat) + 1, dtype=np.int32) * flat.shape[1]
-    if flat.dtype != np.uint16:
-        return pa.ListArray.from_arrays(ends, flat.ravel())
-    return pa.Array.from_buffers(pa.binary(), len(flat), [None, pa.py_buffer(ends * 2), pa.py_buffer(np.ascontiguousarray(flat))])
-
-
-def _text_batches(batches: Iterator[pa.RecordBatch], describe: Callable) -> Iterator[pa.RecordBatch]:
-    """Rows that ``describe`` finds in each text, in batches of about 20,000, after the text's other columns.
-
-    ``describe`` takes a text and its ``doc`` and returns a dictionary of
-    matrices and vectors with a row for each result.
-    """
-    for batch in batches:
-        others = [c for c in batch.schema.names if c != "text"]
-        texts, docs = batch.column("text"), batch.column("doc").to_numpy()
-        found, owner, held = [], [], 0
-        for i in range(len(texts)):
-            rows = describe(texts[i].as_py(), docs[i])
-            count = len(next(iter(rows.values())))
-            if count:
-                found.append(rows)
-                owner.append(np.full(count, i))
-                held += count
-            if held and (held >= YIELD or i + 1 == len(texts)):
-                taken = pa.array(np.concatenate(owner))
-                columns = [batch.column(c).take(taken) for c in others]
-                columns += [_column([rows[name] for rows in found]) for name in found[0]]
-                yield pa.RecordBatch.from_arrays(columns, [*others, *found[0]])
-                found, owner, held = [], [], 0
+    if rows.ndim == 1:
+        return pa.array(rows)
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    if rows.dtype != np.uint16:
+        return pa.ListArray.from_arrays(ends, rows.ravel())
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends * 2), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
 def shared_keys(texts: DataFrame) -> DataFrame:
@@ -126,25 +137,20 @@ def shared_keys(texts: DataFrame) -> DataFrame:
     ranges = 16 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     step = (1 << 64) // ranges + 1
 
-    def block(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.sort(np.concatenate(held))
-        keys = keys[np.concatenate([[True, True], keys[2:] != keys[:-2]])[:len(keys)]]
-        part, starts = np.unique(keys // np.uint64(step), return_index=True)
-        ends = np.append(starts, len(keys)).astype(np.int32) * 8
-        blocks = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(keys)])
-        return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), blocks], ["part", "keys"])
-
     def sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for text in batch.column("text"):
-                held.append(np.unique(paragraphs(text.as_py())[1]))
-                size += len(held[-1])
-                if size >= YIELD * BANDS:
-                    yield block(held)
-                    held, size = [], 0
-        if size:
-            yield block(held)
+        for batch in _text_blocks(batches):
+            found = paragraphs(batch.column("text").to_pylist())
+            keys, text = band_keys(shingle_sets(found.shingles)).ravel(), np.repeat(found.text, BANDS)
+            order = np.argsort(keys, kind="stable")
+            keys, text = keys[order], text[order]
+            once = np.ones(len(keys), bool)                 # a text that repeats itself has each key once
+            once[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
+            keys = keys[once]
+            keys = keys[np.concatenate([[True, True], keys[2:] != keys[:-2]])[:len(keys)]]
+            part, starts = np.unique(keys // np.uint64(step), return_index=True)
+            ends = np.append(starts, len(keys)).astype(np.int32) * 8
+            blocks = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(keys)])
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), blocks], ["part", "keys"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.frombuffer(b"".join(k.as_py() for batch in batches for k in batch.column("keys")), np.uint64)
@@ -155,7 +161,13 @@ def shared_keys(texts: DataFrame) -> DataFrame:
     return blocks.repartition("part").mapInArrow(repeated, "bucket long")
 
 
-def rarest(counts: DataFrame, shingles: Column) -> Column:
+def frequency_levels(counts: DataFrame) -> list[Broadcast]:
+    """For each number of ``FREQUENT``, a filter of the shingles that so many paragraphs hold."""
+    key = F.shiftleft(F.col("element").cast("long"), 32).alias("key")
+    return [key_filter(counts.where(F.col("sets") >= least).select(key), "key") for least in FREQUENT]
+
+
+def rarest(levels: list[Broadcast], shingles: Column) -> Column:
     """The four rarest shingles of a paragraph, as keys of which two similar paragraphs share at least one.
 
     Paragraphs have 28 shingles, and similar ones differ in three at most. If
@@ -164,8 +176,6 @@ def rarest(counts: DataFrame, shingles: Column) -> Column:
     """
     size = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
     most_different = size - math.ceil(2 * size * SIMILARITY / (1 + SIMILARITY))
-    key = F.shiftleft(F.col("element").cast("long"), 32).alias("key")
-    levels = [key_filter(counts.where(F.col("sets") >= least).select(key), "key") for least in FREQUENT]
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def first(column: pd.Series) -> pd.Series:
@@ -219,26 +229,38 @@ def _pieces(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _found_pieces(texts: DataFrame, save: Callable) -> DataFrame:
     wanted = key_filter(shared_keys(texts), "bucket")
 
-    def candidates(text: str | None, doc: int) -> dict[str, np.ndarray]:
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The paragraphs that share a band, and 16 bits of each word on both sides; the text's ends are marked by its own ``doc``."""
-        starts, keys, shingles, hashes = paragraphs(text)
-        keys = np.where(may_hold(wanted.value, keys), keys, np.uint64(0)).view(np.int64)
-        at = keys.any(axis=1)
-        starts, shingles = starts[at], shingles[at]
-        words = np.pad((hashes >> HALF).astype(np.uint16), EDGE_WORDS, constant_values=int(doc) & 0xFFFF)
         around = np.arange(EDGE_WORDS)
-        return {"first_word": starts.astype(np.int32), "node": _paragraph_hashes(shingles).view(np.int64), "buckets": keys[at],
-                "shingles": (numbered(shingles) >> HALF).astype(np.uint32).view(np.int32),
-                "before": words[starts[:, None] + EDGE_WORDS - 1 - around], "after": words[starts[:, None] + PASSAGE_WORDS + around]}
+        for batch in _text_blocks(batches):
+            found = paragraphs(batch.column("text").to_pylist())
+            sets = shingle_sets(found.shingles)
+            keys = band_keys(sets)
+            keys = np.where(may_hold(wanted.value, keys), keys, np.uint64(0))
+            at = np.flatnonzero(keys.any(axis=1))
+            if not len(at):
+                continue
+            owner, place, begin, end = (column[at] for column in found[:4])
+            docs, words = batch.column("doc").to_numpy()[owner], (found.words >> HALF).astype(np.uint16)
+
+            def beside(steps: np.ndarray) -> np.ndarray:
+                there = place[:, None] + steps
+                own = (there >= begin[:, None]) & (there < end[:, None])
+                return np.where(own, words[np.where(own, there, 0)], docs.astype(np.uint16)[:, None])
+
+            columns = [(place - begin).astype(np.int32), _paragraph_hashes(found.shingles[at]).view(np.int64), keys[at].view(np.int64),
+                       sets[at].view(np.int32), beside(-1 - around), beside(PARAGRAPH_WORDS + around)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), pa.array(docs), *map(_column, columns)], schema.names)
 
     schema = T.StructType([*texts.select("doc_id", "doc").schema.fields, *PARAGRAPH.fields])
-    found = save(texts.select("doc_id", "doc", "text").mapInArrow(lambda b: _text_batches(b, candidates), schema).withColumn(
-        "buckets", F.array_remove("buckets", 0)), "paragraphs")
+    found = save(texts.select("doc_id", "doc", "text").mapInArrow(candidates, schema).withColumn(
+        "buckets", F.array_remove("buckets", 0)), "paragraphs", wanted)
     # Equal paragraphs need no comparison, so shingles matter only where a band holds different ones.
     members = found.select(F.explode("buckets").alias("bucket"), "node")
     mixed = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    in_mixed = F.size(keys_in_filter(key_filter(mixed, "bucket"), F.col("buckets"))) > 0
-    sets = save(found.where(in_mixed).select("node", "shingles").dropDuplicates(["node"]), "shingles")
+    mixed = key_filter(mixed, "bucket")
+    in_mixed = F.size(keys_in_filter(mixed, F.col("buckets"))) > 0
+    sets = save(found.where(in_mixed).select("node", "shingles").dropDuplicates(["node"]), "shingles", mixed)
 
     def similar(pairs: DataFrame) -> DataFrame:
         both = (
@@ -249,7 +271,8 @@ def _found_pieces(texts: DataFrame, save: Callable) -> DataFrame:
         return both.where(F.col("common") >= SIMILARITY * (F.col("total") - F.col("common")))
 
     counts = save(element_counts(sets, "shingles"), "counts")
-    rare = sets.select("node", rarest(counts, F.col("shingles")).alias("buckets"))
+    levels = frequency_levels(counts)
+    rare = save(sets.select("node", rarest(levels, F.col("shingles")).alias("buckets")), "rare", *levels)
     classes = linked_classes(rare.join(with_shared(sets, "shingles", counts), "node"), similar, SIMILARITY)
     place = F.struct("doc_id", "doc", "first_word", "before", "after")
     firsts = found.groupBy("node").agg(F.min(place).alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.session import new_folder
@@ -34,16 +35,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def passing_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """A function like :func:`saved`, whose tables are deleted at the end of the block.
 
-    What outlives the block must be saved in it, by :func:`saved`.
+    What outlives the block must be saved in it, by :func:`saved`. Broadcasts
+    given after the name are released once the table is written.
     """
     made = []
 
-    def save(df: DataFrame, name: str) -> DataFrame:
+    def save(df: DataFrame, name: str, *spent: Broadcast) -> DataFrame:
         made.append(new_folder(spark, name))
-        return _write(df, made[-1])
+        table = _write(df, made[-1])
+        for broadcast in spent:
+            broadcast.destroy()
+        return table
 
     try:
         yield save
