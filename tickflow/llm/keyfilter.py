@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.llm.storage import shuffles_released
+from tickflow.llm.storage import frugal
 
 BITS = 27
 BUCKET_BYTES = 4096
@@ -27,7 +27,7 @@ def key_filter(keys: DataFrame, column: str, bits_per_key: int = BITS_PER_KEY) -
     More ``bits_per_key`` pay off where each row tests many keys, such as all windows of a text.
     """
     place = F.shiftrightunsigned(F.col(column), 64 - BITS) + 1
-    with shuffles_released(keys.sparkSession):
+    with frugal(keys.sparkSession):
         rows = (
             keys.where(F.col(column).isNotNull())
             .select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("position"))

@@ -10,18 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.session import new_folder
 
-RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",      # texts that a Python worker holds at once
+}
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Queries that are built and run in this block give back their shuffle files as soon as they end."""
-    before = spark.conf.get(RELEASE)
-    spark.conf.set(RELEASE, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Queries built and run in this block take little memory for texts, and give back their shuffle files as soon as they end."""
+    before = {name: spark.conf.get(name) for name in FRUGAL}
     try:
+        for name, value in FRUGAL.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(RELEASE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -59,6 +64,6 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
 
 
 def _write(df: DataFrame, folder: str) -> DataFrame:
-    with shuffles_released(df.sparkSession):
+    with frugal(df.sparkSession):
         df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
