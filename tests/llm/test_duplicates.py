@@ -1,6 +1,7 @@
 """Near-duplicates and repeated passages against brute force over all pairs. All texts are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -161,6 +162,16 @@ def test_similar_paragraphs_share_a_rare_shingle(spark):
             assert common < 0.8 * (56 - common) or keys[i] & keys[j]
 
 
+def test_shingles_are_counted_in_few_rows(spark):
+    rng = np.random.default_rng(5)
+    sets = [(i, [-7, *rng.choice(5000, 27, replace=False).tolist()]) for i in range(300)]
+    table = spark.createDataFrame(sets, "node long, shingles array<int>")
+    times = Counter(x for _, shingles in sets for x in shingles)
+    counted = {r.element: r.sets for r in passages.shingle_counts(table).collect()}
+    assert {k: min(n, 256) for k, n in counted.items()} == {k: min(n, 256) for k, n in times.items() if n > 1}
+    assert passages.shingle_counts(table.limit(0)).count() == 0
+
+
 def test_odd_documents_of_passages(documents):
     long = " ".join(prose(random.Random(9), 70))
     rows = [(1, None), (2, ""), (3, long), (3, long), (None, "short"), (5, "one word " * 500)]
