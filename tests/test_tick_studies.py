@@ -11,9 +11,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, seconds_of
+from tests.helpers import at, seconds_of, utc
 from tickflow import schemas
-from tickflow.operators import alerts, backtest, candles, corrections, health, lookalikes, study
+from tickflow.operators import alerts, backtest, candles, corrections, health, lookalikes, scores, stats, study
+from tickflow.windows import LENGTHS
 
 BUSY = "BUSY"
 
@@ -149,3 +150,25 @@ def test_empty_tables(spark):
     ticks = spark.createDataFrame([], schemas.TICKS)
     assert candles.price_candles(ticks).count() == health.feed_health(ticks).count() == lookalikes.symbol_lookalikes(ticks).count() == 0
     assert study.zscore_move_study(ticks).count() == corrections.late_corrections(ticks.withColumn("watermark", F.col("event_time"))).count() == 0
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_scores_are_read_once(spark):
+    columns = "msg_offset long, symbol string, timestamp timestamp, window string, tick_price double, zscore_price double"
+    rows = spark.createDataFrame([(1, "A", at(1), "30s", 1.0, 4.0)], columns)
+    for found in (alerts.zscore_alerts(rows), backtest.reversion_trades(rows)):
+        assert plan_of(found).count("LogicalRDD") == 1
+
+
+def test_ticks_are_joined_once_for_all_lengths(spark):
+    ticks = spark.createDataFrame([(i, "A", float(i % 7), at(i * 11)) for i in range(900)], "msg_offset long, symbol string, price double, event_time timestamp")
+    window_stats = stats.window_stats(ticks).localCheckpoint()
+    found = scores.zscore_previous(ticks, window_stats)
+    assert plan_of(found).count("Generate inline") == 0
+    ends = {(r.window, r.timestamp) for r in window_stats.collect()}
+    expected = sum((label, at(i * 11 // length * length)) in {(w, utc(t)) for w, t in ends} for i in range(900) for label, length in LENGTHS)
+    assert found.count() == expected > 900
+    assert "RepartitionByExpression" in plan_of(stats.window_stats(ticks))

@@ -57,12 +57,13 @@ def zscore_alerts(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD, span_
     at_edge = (F.col("run") == 1) | (F.col("run") == F.col("last_run"))
 
     # Two runs of one span are apart even if their levels agree: others lie between them.
-    edges = numbered(runs.where(at_edge).withColumnRenamed("run", "run_of_span"), series, ["span", "run_of_span"],
-                     lambda w: (F.col("level") != F.lag("level").over(w)) | (F.col("span") == F.lag("span").over(w)))
-    joined = edges.where("level != 0").groupBy(*series, "run", "level").agg(
+    # The others keep to a lane for their span, which leaves them apart and the scores to be read once.
+    lanes = runs.where(at_edge | (F.col("level") != 0)).withColumn("lane", F.when(~at_edge, F.col("span")))
+    joined = numbered(lanes.withColumnRenamed("run", "run_of_span"), [*series, "lane"], ["span", "run_of_span"],
+                      lambda w: (F.col("level") != F.lag("level").over(w)) | (F.col("span") == F.lag("span").over(w)))
+    alerts = joined.where("level != 0").groupBy(*series, "lane", "run", "level").agg(
         F.min("first").alias("first"), F.max("ended_us").alias("ended_us"), F.sum("ticks").alias("ticks"),
         F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
-    alerts = joined.unionByName(runs.where(~at_edge & (F.col("level") != 0)).select(joined.columns))
     high = F.col("level") == 1
     return alerts.select(
         "symbol", "window", F.col("first.msg_offset").alias("first_offset"),
