@@ -40,19 +40,19 @@ def reversion_trades(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD, sp
     turns = turns.withColumn("after", F.lead("tick").over(in_span))
     at_edge = F.col("before").isNull() | F.col("after").isNull()
 
-    forward = Window.partitionBy(*series).orderBy("tick")
-    later = Window.partitionBy(*series).orderBy(F.desc("tick")).rowsBetween(Window.unboundedPreceding, -1)
+    # Purchases that depend on their own span only keep to a lane for it, so that the scores are read once.
+    lane = [*series, "lane"]
+    forward = Window.partitionBy(*lane).orderBy("tick")
+    later = Window.partitionBy(*lane).orderBy(F.desc("tick")).rowsBetween(Window.unboundedPreceding, -1)
     first_sale = F.when(F.col("low"), F.col("after")).otherwise(F.col("tick"))
-    edges = (
-        turns.where(at_edge)
+    trades = (
+        turns.where(at_edge | F.col("low")).withColumn("lane", F.when(~at_edge, F.col("span")))
         # A later signal of a span follows one of the other kind, so only the first can find something held.
         .withColumn("held", F.col("before").isNull() & F.coalesce(F.lag("low").over(forward), F.lit(False)))
         .withColumn("sale", first_sale)
         .withColumn("after", F.coalesce("after", F.last("sale", ignorenulls=True).over(later)))
         .where(F.col("low") & ~F.col("held"))
     )
-    columns = [*series, "tick", "after"]
-    trades = turns.where(~at_edge & F.col("low")).select(columns).union(edges.select(columns))
     bought, sold = F.col("tick.price"), F.col("after.price")
     return trades.select(
         *series, F.col("tick.msg_offset").alias("entry_offset"), from_micros("tick.t_us").alias("entered"),
