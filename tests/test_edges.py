@@ -5,6 +5,7 @@ import pytest
 from tests.helpers import seconds_of, ticks_frame
 from tickflow.operators import moves, scores, stats
 from tickflow.operators.ticks import counted_ticks, symbol_variants
+from tickflow.plans import queries
 
 EDGE_TICKS = [
     ("A", 0, 100), ("A", 10.9, 102), ("A", 11.1, 104), ("A", 30, 106), ("A", 30.5, 106),
@@ -128,6 +129,28 @@ def test_nested_forms_flatten_back(spark):
         assert ranks == sorted(ranks)
 
 
+def test_scores_are_nested_where_they_are_computed(spark):
+    ticks = counted_ticks(ticks_frame(spark, [*EDGE_TICKS, *EDGE_TICKS[::2]]))
+    window_stats = stats.window_stats(ticks)
+    nested = scores.zscore_previous_nested(ticks, window_stats, keep=("msg_offset",))
+    flat = scores.zscore_previous(ticks, window_stats)
+    columns = ("msg_offset", "symbol", "timestamp", "window", "zscore_price")
+    assert sorted(map(str, scores.flatten_zscores(nested).select(*columns).collect())) == sorted(map(str, flat.select(*columns).collect()))
+    bare = scores.zscore_previous_nested(ticks, window_stats)
+    assert sorted(map(str, bare.collect())) == sorted(map(str, scores.nest_zscores(flat).collect()))
+
+
+def test_nested_scores_are_not_shuffled(spark, tmp_path, capsys):
+    ticks_frame(spark, EDGE_TICKS).write.parquet(str(tmp_path / "ticks.parquet"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        queries.zscore_previous_nested(spark, str(tmp_path)).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange" not in plan.split("SortMergeJoin")[0]
+
+
 def test_symbol_variants_share_a_code(spark):
     # Made-up symbol codes: variants of one busy symbol, a lone symbol, a tie and a null.
     rows = ([("XQKVUSD", t, 100) for t in range(5)]
