@@ -172,12 +172,13 @@ def payloads_to_store(spark: SparkSession, payloads: DataFrame, out: str) -> str
     topics.publish(messages.encode_stats(stats.nest_stats(window_stats)), os.path.join(out, "topics", "stats"))
 
     scores_path = os.path.join(out, "zscores")
-    scores.zscore_previous(tick_table, window_stats).write.mode("overwrite").parquet(scores_path)
+    scores.zscore_previous_nested(tick_table, window_stats, keep=("msg_offset",)).write.mode("overwrite").parquet(scores_path)
     scored = spark.read.parquet(scores_path)
-    topics.publish(messages.encode_zscores(scores.nest_zscores(scored)), os.path.join(out, "topics", "zscores"))
+    published = scored.withColumn("zscores", F.transform("zscores", lambda e: e.dropFields("msg_offset")))
+    topics.publish(messages.encode_zscores(published), os.path.join(out, "topics", "zscores"))
 
     store_path = os.path.join(out, "store")
-    store.append_documents(store.documents_from_scores(scored), store_path)
+    store.append_documents(store.documents_from_scores(scores.flatten_zscores(scored)), store_path)
     return store_path
 
 
