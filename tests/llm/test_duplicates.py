@@ -185,3 +185,11 @@ def test_odd_documents_of_passages(documents):
 def test_cutting_keeps_the_other_words():
     assert passages.cut_words(" a b\nc d  e f", [1, 2], 2) == " a e f"
     assert passages.cut_words("a b c d e f g", [0, 4], 2) == "c d g"
+
+
+def test_more_ranges_do_not_make_more_blocks():
+    keys = np.random.default_rng(3).integers(0, 1 << 63, 40_000).astype(np.uint64) * np.uint64(2)
+    blocks = list(passages._sorted_blocks(iter(np.split(keys, 400)), 2, 100))
+    assert sum(b.num_rows for b in blocks) <= 200
+    sent = np.concatenate([np.frombuffer(k.as_py(), np.uint64) for b in blocks for k in b.column("keys")])
+    assert np.array_equal(np.sort(sent), np.sort(keys))
