@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
+from tests.helpers import at
 from tickflow.operators import messages, moves, scores, stats, store, ticks
 from tickflow.plans import jobs, queries
 from tickflow.sources.tables import read_table
+from tickflow.streaming import jobs as streaming_jobs
 
 
 def exact(df):
@@ -43,6 +45,23 @@ def test_feed_messages_carry_the_wait(spark, sf0001):
     assert feeds.count() == 2 * queries.time_to_move(spark, sf0001).count()
 
 
+def test_published_feeds_are_read_back_with_one_parse(spark, tmp_path):
+    # Moves made up for the test: odd symbols, a missing symbol and price, an infinite price and a row that comes twice.
+    rows = [('a"b\\c', at(0.000001), 0.1 + 0.2, 3.0, 20.0), ("é😀 ", at(1), float("inf"), 0.0, 1.0), ("", at(2), None, 20.0, 20.0),
+            (None, at(3), 1e22, 2.0, 5.0), ("S", at(4), 5.0, 1.0, 2.0), ("S", at(4), 5.0, 1.0, 2.0)]
+    moved = spark.createDataFrame(rows, streaming_jobs.MOVES_SCHEMA)
+    feeds = moves.move_feeds(moved)
+    unreadable = spark.createDataFrame([("higher", None), ("lower", "no message")], "feed string, value string")
+    folder = str(tmp_path / "feeds")
+    messages.encode_move_feeds(feeds).select("feed", "value").union(unreadable).write.partitionBy("feed").parquet(folder)
+    read = streaming_jobs.read_feeds(spark, folder)
+    assert exact(read) == sorted([*map(tuple, feeds.collect()), ("higher", *[None] * 4), ("lower", *[None] * 4)], key=repr)
+    some = read.where("symbol is null or symbol != 'S'")
+    assert some.count() == 10
+    plan = some._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") + plan.count("json_tuple(") == 1
+
+
 def test_store_is_idempotent(spark, sf0001, tmp_path):
     path = str(tmp_path / "store")
     documents = store.documents_from_messages(read_table(spark, sf0001, "zscore_messages"))
